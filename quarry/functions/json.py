@@ -1,8 +1,10 @@
 """Expressions over open JSON payloads held as text.
 
-Payloads are parsed once with ``parse_json`` into a VARIANT and read with
-``try_variant_get``, so shifting types (a price as ``"0"`` here and ``0``
-there) never fail a job.
+Payloads are parsed once with ``try_parse_json`` into a VARIANT column and
+read with ``try_variant_get``, so shifting types (a price as ``"0"`` here and
+``0`` there) never fail a job.  Every helper reads each alias with a leaf
+``try_variant_get`` and combines them with ``coalesce``, so expression trees
+stay linear in the number of aliases.
 """
 
 from __future__ import annotations
@@ -10,37 +12,42 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EMPTY_VARIANTS = "array<variant>"
+
 
 def parse(c: Column) -> Column:
     """Text to VARIANT; malformed JSON gives null instead of an error."""
     return F.try_parse_json(c)
 
 
+def key_path(key: str) -> str:
+    """The variant path of one object key."""
+    return f"$['{key}']"
+
+
 def field(v: Column, path: str) -> Column:
     """A sub-value as VARIANT (``path`` like ``$.a.b``); null when absent."""
     return F.try_variant_get(v, path, "variant")
 
 
 def kind(v: Column) -> Column:
-    """The JSON kind of a VARIANT: string, number, boolean, array, object, null,
-    or SQL NULL when the value is absent."""
+    """The JSON kind of a VARIANT: string, number, boolean, array, object,
+    null (JSON null), or SQL NULL when the value is absent."""
     t = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit(None))
-            .when(t == "VOID", "null")
+    return (F.when(t == "VOID", "null")
             .when(t == "STRING", "string")
             .when(t == "BOOLEAN", "boolean")
             .when(t.startswith("ARRAY"), "array")
             .when(t.startswith("OBJECT"), "object")
-            .otherwise("number"))
+            .when(t.isNotNull(), "number"))
 
 
 def text(v: Column) -> Column:
-    """A scalar as its JSON text with strings unquoted; objects and arrays as
-    JSON text; null for JSON null or an absent value."""
-    k = kind(v)
-    return (F.when(k.isNull() | (k == "null"), F.lit(None))
-            .when(k == "string", F.try_variant_get(v, "$", "string"))
-            .otherwise(F.to_json(v)))
+    """A value as JSON text with strings unquoted; null for JSON null or absent."""
+    js = F.to_json(v)
+    return (F.when(js.isNull() | (js == "null"), F.lit(None).cast("string"))
+            .when(js.startswith('"'), F.try_variant_get(v, "$", "string"))
+            .otherwise(js))
 
 
 def string_field(v: Column, path: str) -> Column:
@@ -51,42 +58,47 @@ def string_field(v: Column, path: str) -> Column:
 def truthy(v: Column) -> Column:
     """Python truthiness of a JSON value: false for null, ``""``, 0, false, an
     empty list and an empty object; the text ``"0"`` is truthy."""
-    k = kind(v)
-    return (F.when(k.isNull() | (k == "null"), F.lit(False))
-            .when(k == "string", F.try_variant_get(v, "$", "string") != "")
-            .when(k == "number", F.coalesce(F.try_variant_get(v, "$", "double") != 0, F.lit(True)))
-            .when(k == "boolean", F.try_variant_get(v, "$", "boolean"))
-            .when(k == "array", F.size(F.try_variant_get(v, "$", "array<variant>")) > 0)
-            .otherwise(F.size(F.try_variant_get(v, "$", "map<string,variant>")) > 0))
+    js = F.to_json(v)
+    return (F.when(js.isNull() | (js == "null") | (js == '""') | (js == "false") | (js == "[]") | (js == "{}"),
+                   F.lit(False))
+            .when(js.startswith('"') | js.startswith("[") | js.startswith("{") | (js == "true"), F.lit(True))
+            .otherwise(F.coalesce(F.try_variant_get(v, "$", "double") != 0, F.lit(True))))
 
 
-def first_truthy(payload: Column, keys: list[str], default: Column | None = None) -> Column:
-    """The first truthy value among ``keys`` of an object, as VARIANT; else
-    ``default`` (a VARIANT column, or null)."""
-    out = default if default is not None else F.lit(None).cast("variant")
-    for key in reversed(keys):
-        v = field(payload, f"$['{key}']")
-        out = F.when(truthy(v), v).otherwise(out)
-    return out
+def first_truthy_text(payload: Column, keys: list[str], default: str | None = None) -> Column:
+    """``text`` of the first truthy value among ``keys``, else ``default``."""
+    picks = [F.when(truthy(field(payload, key_path(k))), string_field(payload, key_path(k))) for k in keys]
+    if default is not None:
+        picks.append(F.lit(default))
+    return F.coalesce(*picks) if len(picks) > 1 else picks[0]
+
+
+def first_truthy_elements(payload: Column, keys: list[str]) -> Column:
+    """The elements of the first truthy list among ``keys`` (ARRAY<VARIANT>),
+    or null when none of them is a non-empty list."""
+    picks = [F.when(truthy(field(payload, key_path(k))),
+                    F.try_variant_get(payload, key_path(k), _EMPTY_VARIANTS)) for k in keys]
+    return F.coalesce(*picks) if len(picks) > 1 else picks[0]
 
 
 def first_present(payload: Column, keys: list[str]) -> Column:
-    """The first of ``keys`` that is present, not null and not ``""``, as text."""
-    out = F.lit(None).cast("string")
-    for key in reversed(keys):
-        t = string_field(payload, f"$['{key}']")
-        out = F.when(t.isNotNull() & (t != ""), t).otherwise(out)
-    return out
+    """The first of ``keys`` whose text is not null and not ``""``."""
+    picks = []
+    for k in keys:
+        t = string_field(payload, key_path(k))
+        picks.append(F.when(t != "", t))
+    return F.coalesce(*picks) if len(picks) > 1 else picks[0]
 
 
 def has_key(v: Column, key: str) -> Column:
     """True when the object has ``key`` (its value may be JSON null)."""
-    return field(v, f"$['{key}']").isNotNull()
+    return field(v, key_path(key)).isNotNull()
 
 
-def elements(v: Column) -> Column:
-    """The elements of a JSON array as ARRAY<VARIANT>; null for other kinds."""
-    return F.when(kind(v) == "array", F.try_variant_get(v, "$", "array<variant>"))
+def elements(v: Column, path: str = "$") -> Column:
+    """The elements of the JSON array at ``path`` as ARRAY<VARIANT>; null for
+    other kinds."""
+    return F.try_variant_get(v, path, _EMPTY_VARIANTS)
 
 
 IMAGE_FLAT_KEYS = ["image", "imageUrl", "productImage", "mainImage"]
@@ -102,18 +114,14 @@ def image_urls(payload: Column) -> Column:
     first present key among url, src, image, imageUrl holds the URL.  Only
     text starting with ``http`` is kept.
     """
-    flat = [string_field(payload, f"$['{k}']") for k in IMAGE_FLAT_KEYS]
-    lst = F.lit(None).cast("array<variant>")
-    for key in reversed(IMAGE_LIST_KEYS):
-        e = elements(field(payload, f"$['{key}']"))
-        lst = F.when(e.isNotNull(), e).otherwise(lst)
+    flat = [string_field(payload, key_path(k)) for k in IMAGE_FLAT_KEYS]
+    lst = F.coalesce(*[elements(payload, key_path(k)) for k in IMAGE_LIST_KEYS],
+                     F.array().cast(_EMPTY_VARIANTS))
 
     def element_url(x: Column) -> Column:
-        k = kind(x)
-        obj = F.coalesce(*[string_field(x, f"$['{key}']") for key in IMAGE_OBJECT_KEYS])
-        return F.when(k == "string", F.try_variant_get(x, "$", "string")).when(k == "object", obj)
-
-    from_list = F.transform(F.coalesce(lst, F.array().cast("array<variant>")), element_url)
-    cands = F.concat(F.array(*flat), from_list)
-    kept = F.filter(cands, lambda u: u.isNotNull() & u.startswith("http"))
-    return F.array_distinct(kept)
+        js = F.to_json(x)
+        obj = F.coalesce(*[string_field(x, key_path(k)) for k in IMAGE_OBJECT_KEYS])
+        return F.when(js.startswith('"'), F.try_variant_get(x, "$", "string")).when(js.startswith("{"), obj)
+
+    cands = F.concat(F.array(*flat), F.transform(lst, element_url))
+    return F.array_distinct(F.filter(cands, lambda u: u.isNotNull() & u.startswith("http")))
