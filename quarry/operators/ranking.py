@@ -27,15 +27,15 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order)
               .sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright("_mid", _POS_BITS))
-              .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POS_BITS) - 1)))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    out = ranged.join(F.broadcast(offsets), "_part")
-    out = out.withColumn(name, (F.col("_off") + F.col("_pos") + 1).cast("int"))
-    return out.drop("_mid", "_part", "_pos", "_off")
+              .withColumn("_gr_mid", F.monotonically_increasing_id())
+              .withColumn("_gr_part", F.shiftright("_gr_mid", _POS_BITS))
+              .withColumn("_gr_pos", F.col("_gr_mid").bitwiseAND((1 << _POS_BITS) - 1)))
+    counts = ranged.groupBy("_gr_part").agg(F.count(F.lit(1)).alias("_gr_n"))
+    before = Window.orderBy("_gr_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_gr_part", F.coalesce(F.sum("_gr_n").over(before), F.lit(0)).alias("_gr_off"))
+    out = ranged.join(F.broadcast(offsets), "_gr_part")
+    out = out.withColumn(name, (F.col("_gr_off") + F.col("_gr_pos") + 1).cast("int"))
+    return out.drop("_gr_mid", "_gr_part", "_gr_pos", "_gr_off")
 
 
 def top_n_per_group(df: DataFrame, group: list[str], order: list[Column], n: int,
