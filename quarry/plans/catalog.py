@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions import json as J
 from quarry.operators import catalog as ops
 from quarry.sinks import files
+from quarry.sources import fetch
 from quarry.sources.tables import read_table
 
 
@@ -110,3 +111,14 @@ def write_storefront_catalog(spark: SparkSession, base_dir: str, out_dir: str) -
 def storefront_catalog_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """The storefront import rows the catalog build writes."""
     return storefront_rows(spark, base_dir)
+
+
+def url_fetch(spark: SparkSession, base_dir: str, per_product: int = 3, partitions: int = 16,
+              threads: int = 16) -> DataFrame:
+    """Fetch the first image URLs of every deduplicated product, surviving
+    failures; one row per product image with its status and content type."""
+    products = ops.canonical_products(ops.dedupe_fingerprint(_pages(spark, base_dir)))
+    targets = fetch.image_targets(products, "id", "image_urls", per_product)
+    fetched = fetch.fetch_urls(targets, "url", partitions=partitions, threads=threads)
+    out = fetch.with_extension(fetched, targets)
+    return out.select("id", "url", "file", "status", "http_status", "content_type", "error")
