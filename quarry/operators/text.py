@@ -131,7 +131,7 @@ def keyword_corpus(inputs: list[tuple[str, DataFrame, list[str], bool]]) -> Data
 def _resolve_batch(base, href):
     import pandas as pd
     from urllib.parse import urljoin
-    return pd.Series([None if b is None or h is None else urljoin(b, h) for b, h in zip(base, href)])
+    return pd.Series([None if h is None else urljoin(b or "", h) for b, h in zip(base, href)])
 
 
 def page_links(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> DataFrame:
