@@ -125,3 +125,58 @@ def image_urls(payload: Column) -> Column:
 
     cands = F.concat(F.array(*flat), F.transform(lst, element_url))
     return F.array_distinct(F.filter(cands, lambda u: u.isNotNull() & u.startswith("http")))
+
+
+# Staged access: each needed key is turned into its JSON text once, in one
+# projection, and every later rule is cheap string logic on those texts.  A
+# filter that Spark pushes below the projection then repeats only the small
+# per-key extraction, never a parse of the whole payload per reference.
+
+def with_key_texts(df, keys: list[str], payload_col: str = "payload", prefix: str = "_j_"):
+    """Add ``{prefix}{key}``: the JSON text of each top-level ``key`` of the
+    payload (``null`` when absent; JSON null stays the text ``null``)."""
+    v = parse(F.col(payload_col))
+    parsed = df.withColumn("_v", v)
+    return parsed.select("*", *[F.to_json(field(F.col("_v"), key_path(k))).alias(prefix + k) for k in keys])
+
+
+def js_text(js: Column) -> Column:
+    """``text`` from a JSON text: strings unquoted, JSON null as null."""
+    plain = F.regexp_replace(js, '^"|"$', "")
+    escaped = F.get_json_object(F.concat(F.lit('{"a":'), js, F.lit("}")), "$.a")
+    return (F.when(js.isNull() | (js == "null"), F.lit(None).cast("string"))
+            .when(js.startswith('"'), F.when(js.contains("\\"), escaped).otherwise(plain))
+            .otherwise(js))
+
+
+def js_truthy(js: Column) -> Column:
+    """Python truthiness from a JSON text (the text ``"0"`` is truthy, 0 is not)."""
+    falsy = (js.isNull() | js.isin("null", '""', "false", "[]", "{}")
+             | F.coalesce(~js.startswith('"') & (js.try_cast("double") == 0), F.lit(False)))
+    return ~falsy
+
+
+def staged_first_truthy(keys: list[str], default: str | None = None, prefix: str = "_j_") -> Column:
+    """``text`` of the first truthy staged key, else ``default``."""
+    picks = [F.when(js_truthy(F.col(prefix + k)), js_text(F.col(prefix + k))) for k in keys]
+    if default is not None:
+        picks.append(F.lit(default))
+    return F.coalesce(*picks) if len(picks) > 1 else picks[0]
+
+
+def staged_first_present(keys: list[str], prefix: str = "_j_") -> Column:
+    """The first staged key whose text is not null and not ``""``."""
+    picks = []
+    for k in keys:
+        t = js_text(F.col(prefix + k))
+        picks.append(F.when(t != "", t))
+    return F.coalesce(*picks) if len(picks) > 1 else picks[0]
+
+
+def staged_has_key(key: str, prefix: str = "_j_") -> Column:
+    """True when the payload has ``key`` (even with a JSON null value)."""
+    return F.col(prefix + key).isNotNull()
+
+
+def staged_text(key: str, prefix: str = "_j_") -> Column:
+    return js_text(F.col(prefix + key))

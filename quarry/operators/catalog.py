@@ -86,11 +86,13 @@ def _k(key: str) -> str:
 def supplier_products(df: DataFrame) -> DataFrame:
     """Nine supplier product fields, each the first truthy alias (else its
     default), plus ``raw`` and ``retrieved_at``."""
-    v = F.col("_v")
-    cols = [J.first_truthy_text(v, aliases, default).alias(name) for name, aliases, default in SUPPLIER_FIELDS]
-    imgs = J.first_truthy_elements(v, SUPPLIER_IMAGE_KEYS)
-    images = F.coalesce(F.transform(imgs, J.text), F.array().cast("array<string>"))
-    out = with_payload(df).select(*cols, images.alias("images"), F.col("payload").alias("raw"), "retrieved_at")
+    keys = [k for _, aliases, _ in SUPPLIER_FIELDS for k in aliases] + SUPPLIER_IMAGE_KEYS
+    staged = J.with_key_texts(df, keys)
+    cols = [J.staged_first_truthy(aliases, default).alias(name) for name, aliases, default in SUPPLIER_FIELDS]
+    lists = [F.when(J.js_truthy(F.col(f"_j_{k}")) & F.col(f"_j_{k}").startswith("["),
+                    F.from_json(F.col(f"_j_{k}"), "array<string>")) for k in SUPPLIER_IMAGE_KEYS]
+    images = F.coalesce(*lists, F.array().cast("array<string>"))
+    out = staged.select(*cols, images.alias("images"), F.col("payload").alias("raw"), "retrieved_at")
     return out.select("sku", "title", "price", "compare_at_price", "images", "vendor", "inventory", "raw",
                       "retrieved_at")
 
@@ -110,38 +112,49 @@ def listing_products(df: DataFrame) -> DataFrame:
     products = F.when(blocks.isNotNull(), nested).when(J.has_key(v, "pid"), F.array(v))
     exploded = with_payload(df).select("keyword", "retrieved_at",
                                        F.posexplode(products).alias("product_no", "p"))
-    p = F.col("p")
-    cols = [J.first_truthy_text(p, aliases).alias(name) for name, aliases in LISTING_FIELDS]
-    currency = F.when(J.has_key(p, "currency"), J.string_field(p, _k("currency"))).otherwise(DEFAULT_CURRENCY)
-    return exploded.select("keyword", "retrieved_at", (F.col("product_no") + 1).alias("product_no"), *cols,
-                           currency.alias("currency"))
+    keys = sorted({k for _, aliases in LISTING_FIELDS for k in aliases} | {"currency"})
+    staged = exploded.select("keyword", "retrieved_at", "product_no",
+                             *[F.to_json(J.field(F.col("p"), _k(k))).alias(f"_j_{k}") for k in keys])
+    cols = [J.staged_first_truthy(aliases).alias(name) for name, aliases in LISTING_FIELDS]
+    currency = F.when(J.staged_has_key("currency"), J.staged_text("currency")).otherwise(DEFAULT_CURRENCY)
+    return staged.select("keyword", "retrieved_at", (F.col("product_no") + 1).alias("product_no"), *cols,
+                         currency.alias("currency"))
 
 
 def listing_attributes(df: DataFrame) -> DataFrame:
     """The wide 35-field listing attribute row of every listing-shaped row."""
-    rows = with_payload(df).filter(J.has_key(F.col("_v"), "pid") | J.has_key(F.col("_v"), "id"))
-    v = F.col("_v")
+    keys = sorted({k for _, k in LISTING_ATTRIBUTES} | set(LISTING_ATTRIBUTE_FALLBACKS.values())
+                  | {"pid", "videoList", "isVideo", "addMarkStatus", "currency"})
+    staged = J.with_key_texts(df, keys)
+    rows = staged.filter(J.staged_has_key("pid") | J.staged_has_key("id"))
     cols = []
     for name, key in LISTING_ATTRIBUTES:
-        val = J.string_field(v, _k(key))
+        val = J.staged_text(key)
         if name in LISTING_ATTRIBUTE_FALLBACKS:
-            val = F.coalesce(val, J.string_field(v, _k(LISTING_ATTRIBUTE_FALLBACKS[name])))
+            val = F.coalesce(val, J.staged_text(LISTING_ATTRIBUTE_FALLBACKS[name]))
         cols.append(val.alias(name))
-    video = J.first_truthy_elements(v, ["videoList"])
-    video_list = F.coalesce(F.transform(video, J.text), F.array().cast("array<string>"))
-    has_video = J.truthy(J.field(v, _k("isVideo")))
-    free = F.coalesce(J.field(v, _k("addMarkStatus")).try_cast("double") == 1, F.lit(False))
-    currency = F.when(J.has_key(v, "currency"), J.string_field(v, _k("currency"))).otherwise(DEFAULT_CURRENCY)
+    video = F.when(J.js_truthy(F.col("_j_videoList")) & F.col("_j_videoList").startswith("["),
+                   F.from_json(F.col("_j_videoList"), "array<string>"))
+    video_list = F.coalesce(video, F.array().cast("array<string>"))
+    has_video = J.js_truthy(F.col("_j_isVideo"))
+    free = F.coalesce(F.col("_j_addMarkStatus").try_cast("double") == 1, F.lit(False))
+    currency = F.when(J.staged_has_key("currency"), J.staged_text("currency")).otherwise(DEFAULT_CURRENCY)
     out = rows.select("keyword", "retrieved_at", *cols, video_list.alias("video_list"), has_video.alias("has_video"),
                       free.alias("is_free_shipping"), currency.alias("currency"))
     return out
 
 
+FINGERPRINT_KEYS = ["id", "productId", "product_id", "title", "name"]
+
+
 def fingerprint(v: Column) -> Column:
     """Canonical product id: the first present id field, else the SHA-1 of
-    ``title|first image URL``, so products without ids still dedupe."""
-    ids = J.first_present(v, ["id", "productId", "product_id"])
-    title = strip(J.first_truthy_text(v, ["title", "name"], ""))
+    ``title|first image URL``, so products without ids still dedupe.
+
+    Reads the staged key texts of :data:`FINGERPRINT_KEYS` and the parsed
+    payload ``v`` (for the images)."""
+    ids = J.staged_first_present(["id", "productId", "product_id"])
+    title = strip(J.staged_first_truthy(["title", "name"], ""))
     img = F.coalesce(F.get(J.image_urls(v), 0), F.lit(""))
     return F.coalesce(ids, F.sha1(F.encode(F.concat(title, F.lit("|"), img), "UTF-8")))
 
@@ -157,17 +170,18 @@ def first_per_key(df: DataFrame, key: str, order: list[str] = CRAWL_ORDER) -> Da
 
 def dedupe_first(df: DataFrame) -> DataFrame:
     """The first row per product id (``pid`` else ``sku``), rows without one dropped."""
-    v = F.col("_v")
-    keyed = with_payload(df).select(
-        J.first_present(v, ["pid", "sku"]).alias("id"), "keyword",
-        J.first_present(v, ["categoryName", "category"]).alias("category"), *CRAWL_ORDER)
+    staged = J.with_key_texts(df, ["pid", "sku", "categoryName", "category"])
+    keyed = staged.select(
+        J.staged_first_present(["pid", "sku"]).alias("id"), "keyword",
+        J.staged_first_present(["categoryName", "category"]).alias("category"), *CRAWL_ORDER)
     keyed = keyed.filter(F.col("id").isNotNull())
     return first_per_key(keyed, "id").select("id", "keyword", "category", "payload")
 
 
 def dedupe_fingerprint(df: DataFrame) -> DataFrame:
     """The first row per canonical id (see :func:`fingerprint`)."""
-    keyed = with_payload(df).select(fingerprint(F.col("_v")).alias("canonical_id"), "keyword", *CRAWL_ORDER)
+    staged = J.with_key_texts(df, FINGERPRINT_KEYS)
+    keyed = staged.select(fingerprint(F.col("_v")).alias("canonical_id"), "keyword", *CRAWL_ORDER)
     return first_per_key(keyed, "canonical_id").select("canonical_id", "keyword", "retrieved_at", "payload")
 
 
@@ -179,10 +193,9 @@ def merge_catalogs(inputs: list[tuple[str, DataFrame, str]]) -> DataFrame:
     """
     parts = []
     for no, (source, rows, raw_key) in enumerate(inputs):
-        v = F.col("_v")
-        raw_id = J.string_field(v, _k(raw_key))
-        parts.append(with_payload(rows).select(
-            F.lit(source).alias("source"), raw_id.alias("raw_id"), J.string_field(v, "$.id").alias("_id"),
+        staged = J.with_key_texts(rows, sorted({raw_key, "id"}))
+        parts.append(staged.select(
+            F.lit(source).alias("source"), J.staged_text(raw_key).alias("raw_id"), J.staged_text("id").alias("_id"),
             F.lit(no).alias("_input"), "keyword", *CRAWL_ORDER))
     allrows = parts[0]
     for p in parts[1:]:
@@ -204,8 +217,15 @@ def image_url_rows(df: DataFrame) -> DataFrame:
 
 def product_handles(df: DataFrame) -> DataFrame:
     """Storefront slug handle of every row's product title."""
-    title = J.first_truthy_text(F.col("_v"), ["title", "productNameEn"], "")
-    return with_payload(df).select("keyword", "page", "pos", "retrieved_at", slugify(title).alias("handle"))
+    title = J.staged_first_truthy(["title", "productNameEn"], "")
+    return J.with_key_texts(df, ["title", "productNameEn"]).select("keyword", "page", "pos", "retrieved_at",
+                                                                    slugify(title).alias("handle"))
+
+
+CANONICAL_KEYS = sorted(set(FINGERPRINT_KEYS) | {"sku", "pid", "productNameEn", "description", "desc", "price",
+                                                  "salePrice", "minPrice", "sellPrice", "storeName", "sellerName",
+                                                  "vendor", "categoryName", "category", "currency", "url",
+                                                  "productUrl"})
 
 
 def canonical_products(df: DataFrame, source: str = "dsers", keep: list[str] | None = None) -> DataFrame:
@@ -220,11 +240,11 @@ def canonical_products(df: DataFrame, source: str = "dsers", keep: list[str] | N
     v = F.col("_v")
 
     def t(keys: list[str]) -> Column:
-        return J.first_truthy_text(v, keys)
+        return J.staged_first_truthy(keys)
 
-    nested_price = F.when(J.truthy(J.field(v, "$.pricing.price")), J.string_field(v, "$.pricing.price"))
+    rows = J.with_key_texts(df, CANONICAL_KEYS).withColumn("_j_pricing_price", F.to_json(J.field(v, "$.pricing.price")))
+    nested_price = F.when(J.js_truthy(F.col("_j_pricing_price")), J.js_text(F.col("_j_pricing_price")))
     price = F.coalesce(t(["price", "salePrice", "minPrice"]), nested_price, t(["sellPrice"]))
-    rows = with_payload(df)
     return rows.select(
         fingerprint(v).alias("id"),
         t(["id", "productId", "product_id", "sku", "pid"]).alias("raw_id"),
@@ -260,11 +280,15 @@ def storefront_rows(products: DataFrame) -> DataFrame:
         img.alias("Image Src"))
 
 
-def margin_score(v: Column) -> Column:
+SCORE_KEYS = ["compare_at_price", "market_price", "sellPrice", "price", "salePrice", "discountPrice", "nowPrice"]
+
+
+def margin_score() -> Column:
     """Default product score: the discount margin in percent,
-    ``100 * (list price - price) / list price``; 0 when either is unknown."""
+    ``100 * (list price - price) / list price``; 0 when either is unknown.
+    Reads the staged key texts of :data:`SCORE_KEYS`."""
     def num(keys: list[str]) -> Column:
-        return J.first_truthy_text(v, keys).try_cast("double")
+        return J.staged_first_truthy(keys).try_cast("double")
     list_price = num(["compare_at_price", "market_price", "sellPrice"])
     price = num(["price", "salePrice", "discountPrice", "nowPrice"])
     return F.coalesce(F.when(list_price > 0, F.lit(100.0) * (list_price - price) / list_price), F.lit(0.0))
@@ -272,11 +296,13 @@ def margin_score(v: Column) -> Column:
 
 def score_filter(df: DataFrame, min_score: float = 5.0, score: Column | None = None,
                  source: str = "dsers") -> DataFrame:
-    """Score each product (``score`` over the parsed payload ``_v``, by default
+    """Score each product (``score`` over the staged key texts ``_j_<key>`` of
+    :data:`SCORE_KEYS` and the parsed payload ``_v``; by default
     :func:`margin_score`), keep ``_score >= min_score``, then canonicalise."""
-    expr = score if score is not None else margin_score(F.col("_v"))
-    scored = with_payload(df).withColumn("_score", expr).filter(F.col("_score") >= float(min_score))
-    return canonical_products(scored.drop("_v"), source, keep=["_score"])
+    expr = score if score is not None else margin_score()
+    staged = J.with_key_texts(df, SCORE_KEYS)
+    scored = staged.select(*df.columns, expr.alias("_score")).filter(F.col("_score") >= float(min_score))
+    return canonical_products(scored, source, keep=["_score"])
 
 
 def detail_lookup(products: DataFrame, details: DataFrame, key: str = "pid") -> DataFrame:

@@ -25,13 +25,18 @@ def flatten_alerts(pages: DataFrame, keep_raw: bool = False) -> DataFrame:
     ``geometry`` is the geometry as JSON text.  With ``keep_raw`` the
     feature's own JSON is kept as ``_raw``.
     """
-    v = J.parse(F.col("payload"))
+    # Parse once per page and fix the page kind before exploding, so that no
+    # expression above the explode goes back to the page text.
+    parsed = pages.select("location", "slice_start", "page_no", J.parse(F.col("payload")).alias("_v"))
+    v = F.col("_v")
     kind = J.string_field(v, "$.type")
     feats = F.when(kind == "FeatureCollection", F.coalesce(J.elements(v, "$.features"), F.array().cast("array<variant>"))) \
         .when(v.isNotNull(), F.array(v))
     offset = F.when(kind.isin("FeatureCollection", "Feature"), 1).otherwise(0)
-    rows = pages.select("location", "slice_start", "page_no", offset.alias("_off"), kind.alias("_kind"),
-                        F.posexplode(feats).alias("_pos", "f"))
+    staged = parsed.select("location", "slice_start", "page_no", offset.alias("_off"), kind.alias("_kind"),
+                           feats.alias("_feats"))
+    rows = staged.select("location", "slice_start", "page_no", "_off", "_kind",
+                         F.posexplode("_feats").alias("_pos", "f"))
     f = F.col("f")
     is_feature = F.col("_kind").isin("FeatureCollection", "Feature")
     props = F.when(is_feature, J.field(f, "$.properties")).otherwise(f)

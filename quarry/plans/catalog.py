@@ -64,9 +64,9 @@ def dedupe_fingerprint(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merge_catalogs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Supplier-shaped rows, then listing-shaped rows, merged first-wins."""
-    pages = ops.with_payload(_pages(spark, base_dir))
-    supplier = pages.filter(J.has_key(F.col("_v"), "sku")).drop("_v")
-    listing = pages.filter(J.has_key(F.col("_v"), "pid")).drop("_v")
+    pages = J.with_key_texts(_pages(spark, base_dir), ["sku", "pid"])
+    supplier = pages.filter(J.staged_has_key("sku")).select(*_pages(spark, base_dir).columns)
+    listing = pages.filter(J.staged_has_key("pid")).select(*_pages(spark, base_dir).columns)
     return ops.merge_catalogs([("supplier", supplier, "sku"), ("listing", listing, "pid")])
 
 
@@ -85,8 +85,8 @@ def detail_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     pages = _pages(spark, base_dir)
     firsts = ops.dedupe_first(pages).select(F.col("id").alias("pid"), "keyword")
-    keyed = ops.with_payload(pages).select(J.first_present(F.col("_v"), ["pid"]).alias("pid"),
-                                           "retrieved_at", "keyword_no", "page", "pos", "payload")
+    keyed = J.with_key_texts(pages, ["pid"]).select(J.staged_first_present(["pid"]).alias("pid"),
+                                                    "retrieved_at", "keyword_no", "page", "pos", "payload")
     latest = ops.top_n_per_group(keyed.filter(F.col("pid").isNotNull()), ["pid"],
                                  [F.desc("retrieved_at"), F.asc("keyword_no"), F.asc("page"), F.asc("pos"),
                                   F.asc("payload")], 1, name="_r")

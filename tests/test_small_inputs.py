@@ -88,7 +88,9 @@ def test_image_urls_and_fingerprint(spark):
     from quarry.functions.json import image_urls
     urls = [r[0] for r in df.select(image_urls(F.col("_v"))).collect()]
     assert urls == [["http://a/1.jpg", "http://a/2.jpg"], ["https://b/1.png"], ["https://b/1.png"]]
-    fps = [r[0] for r in df.select(catalog.fingerprint(F.col("_v"))).collect()]
+    from quarry.functions.json import with_key_texts
+    staged = with_key_texts(df.drop("_v"), catalog.FINGERPRINT_KEYS)
+    fps = [r[0] for r in staged.select(catalog.fingerprint(F.col("_v"))).collect()]
     import hashlib
     assert fps[1] == fps[2] == hashlib.sha1("Lamp|https://b/1.png".encode()).hexdigest()
 
