@@ -105,15 +105,66 @@ IMAGE_FLAT_KEYS = ["image", "imageUrl", "productImage", "mainImage"]
 IMAGE_LIST_KEYS = ["images", "gallery", "productImageSet"]
 IMAGE_OBJECT_KEYS = ["url", "src", "image", "imageUrl"]
 
+# The rules below are written as Spark SQL text and turned into a Column
+# with a single ``F.expr`` call.  The plan is the same as with the Column
+# builders, but a product record with dozens of alias rules is then built
+# with a handful of JVM calls instead of thousands.
 
-def image_urls(payload: Column) -> Column:
+
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _path_sql(key: str) -> str:
+    """SQL literal of the variant path of one top-level key."""
+    return "'$[\\'" + key.replace("\\", "\\\\").replace("'", "\\\\\\'") + "\\']'"
+
+
+def _variant_text_sql(v: str) -> str:
+    """SQL of :func:`text` over the VARIANT expression ``v``."""
+    js = f"to_json({v})"
+    return (f"CASE WHEN {js} IS NULL OR {js} = 'null' THEN NULL "
+            f"WHEN startswith({js}, '\"') THEN try_variant_get({v}, '$', 'string') ELSE {js} END")
+
+
+def _json_text_sql(js: str) -> str:
+    """SQL of :func:`js_text` over the JSON-text expression ``js``."""
+    return (f"CASE WHEN {js} IS NULL OR {js} = 'null' THEN NULL "
+            f"WHEN startswith({js}, '\"') THEN "
+            f"CASE WHEN contains({js}, '\\\\') THEN get_json_object(concat('{{\"a\":', {js}, '}}'), '$.a') "
+            f"ELSE regexp_replace({js}, '^\"|\"$', '') END "
+            f"ELSE {js} END")
+
+
+def _json_truthy_sql(js: str) -> str:
+    """SQL of :func:`js_truthy` over the JSON-text expression ``js``."""
+    return (f"NOT ({js} IS NULL OR {js} IN ('null', '\"\"', 'false', '[]', '{{}}') "
+            f"OR coalesce(NOT startswith({js}, '\"') AND try_cast({js} AS DOUBLE) = 0, false))")
+
+
+def image_urls_sql(v: str) -> str:
+    """SQL of :func:`image_urls` over the VARIANT expression ``v``."""
+    flat = [_variant_text_sql(f"try_variant_get({v}, {_path_sql(k)}, 'variant')") for k in IMAGE_FLAT_KEYS]
+    lists = [f"try_variant_get({v}, {_path_sql(k)}, 'array<variant>')" for k in IMAGE_LIST_KEYS]
+    obj = ", ".join(_variant_text_sql(f"try_variant_get(x, {_path_sql(k)}, 'variant')") for k in IMAGE_OBJECT_KEYS)
+    element = (f"CASE WHEN startswith(to_json(x), '\"') THEN try_variant_get(x, '$', 'string') "
+               f"WHEN startswith(to_json(x), '{{') THEN coalesce({obj}) END")
+    cands = (f"concat(array({', '.join(flat)}), "
+             f"transform(coalesce({', '.join(lists)}, CAST(array() AS array<variant>)), x -> {element}))")
+    return f"array_distinct(filter({cands}, u -> u IS NOT NULL AND startswith(u, 'http')))"
+
+
+def image_urls(payload: Column | str) -> Column:
     """Image URLs of a product payload, distinct and in first-seen order.
 
     Candidates are the flat keys first, then the elements of the first list
     key present; a list element is either a URL string or an object whose
     first present key among url, src, image, imageUrl holds the URL.  Only
-    text starting with ``http`` is kept.
+    text starting with ``http`` is kept.  ``payload`` is a parsed VARIANT
+    column or the name of one.
     """
+    if isinstance(payload, str):
+        return F.expr(image_urls_sql(_ident(payload)))
     flat = [string_field(payload, key_path(k)) for k in IMAGE_FLAT_KEYS]
     lst = F.coalesce(*[elements(payload, key_path(k)) for k in IMAGE_LIST_KEYS],
                      F.array().cast(_EMPTY_VARIANTS))
@@ -133,15 +184,31 @@ def image_urls(payload: Column) -> Column:
 # per-key extraction, never a parse of the whole payload per reference.
 
 def with_key_texts(df, keys: list[str], payload_col: str = "payload", prefix: str = "_j_"):
-    """Add ``{prefix}{key}``: the JSON text of each top-level ``key`` of the
-    payload (``null`` when absent; JSON null stays the text ``null``)."""
-    v = parse(F.col(payload_col))
-    parsed = df.withColumn("_v", v)
-    return parsed.select("*", *[F.to_json(field(F.col("_v"), key_path(k))).alias(prefix + k) for k in keys])
-
-
-def js_text(js: Column) -> Column:
-    """``text`` from a JSON text: strings unquoted, JSON null as null."""
+    """Add ``_v`` (the parsed payload) and, for each top-level ``key``:
+    ``{prefix}{key}``, its JSON text (``null`` when absent; JSON null stays
+    the text ``null``); ``_t{prefix}{key}``, its :func:`js_text`; and
+    ``_b{prefix}{key}``, its :func:`js_truthy`.
+
+    The three layers are separate projections so that every rule built on
+    them stays a small expression over ready columns."""
+    parsed = df.withColumn("_v", parse(F.col(payload_col)))
+    texts = parsed.selectExpr("*", *[f"to_json(try_variant_get(`_v`, {_path_sql(k)}, 'variant')) AS {_ident(prefix + k)}"
+                                     for k in keys])
+    return with_text_layers(texts, keys, prefix)
+
+
+def with_text_layers(df, keys: list[str], prefix: str = "_j_"):
+    """Add ``_t{prefix}{key}`` and ``_b{prefix}{key}`` (text and truthiness)
+    for JSON-text columns ``{prefix}{key}`` that are already present."""
+    return df.selectExpr("*", *[f"{_json_text_sql(_ident(prefix + k))} AS {_ident('_t' + prefix + k)}" for k in keys],
+                         *[f"{_json_truthy_sql(_ident(prefix + k))} AS {_ident('_b' + prefix + k)}" for k in keys])
+
+
+def js_text(js: Column | str) -> Column:
+    """``text`` from a JSON text (a column or a column name): strings
+    unquoted, JSON null as null."""
+    if isinstance(js, str):
+        return F.expr(_json_text_sql(_ident(js)))
     plain = F.regexp_replace(js, '^"|"$', "")
     escaped = F.get_json_object(F.concat(F.lit('{"a":'), js, F.lit("}")), "$.a")
     return (F.when(js.isNull() | (js == "null"), F.lit(None).cast("string"))
@@ -149,28 +216,36 @@ def js_text(js: Column) -> Column:
             .otherwise(js))
 
 
-def js_truthy(js: Column) -> Column:
-    """Python truthiness from a JSON text (the text ``"0"`` is truthy, 0 is not)."""
+def js_truthy(js: Column | str) -> Column:
+    """Python truthiness from a JSON text (a column or a column name); the
+    text ``"0"`` is truthy, 0 is not."""
+    if isinstance(js, str):
+        return F.expr(_json_truthy_sql(_ident(js)))
     falsy = (js.isNull() | js.isin("null", '""', "false", "[]", "{}")
              | F.coalesce(~js.startswith('"') & (js.try_cast("double") == 0), F.lit(False)))
     return ~falsy
 
 
+def _string_sql(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def staged_first_truthy_sql(keys: list[str], default: str | None = None, prefix: str = "_j_") -> str:
+    picks = [f"CASE WHEN {_ident('_b' + prefix + k)} THEN {_ident('_t' + prefix + k)} END" for k in keys]
+    if default is not None:
+        picks.append(_string_sql(default))
+    return f"coalesce({', '.join(picks)})"
+
+
 def staged_first_truthy(keys: list[str], default: str | None = None, prefix: str = "_j_") -> Column:
     """``text`` of the first truthy staged key, else ``default``."""
-    picks = [F.when(js_truthy(F.col(prefix + k)), js_text(F.col(prefix + k))) for k in keys]
-    if default is not None:
-        picks.append(F.lit(default))
-    return F.coalesce(*picks) if len(picks) > 1 else picks[0]
+    return F.expr(staged_first_truthy_sql(keys, default, prefix))
 
 
 def staged_first_present(keys: list[str], prefix: str = "_j_") -> Column:
     """The first staged key whose text is not null and not ``""``."""
-    picks = []
-    for k in keys:
-        t = js_text(F.col(prefix + k))
-        picks.append(F.when(t != "", t))
-    return F.coalesce(*picks) if len(picks) > 1 else picks[0]
+    picks = [f"CASE WHEN {_ident('_t' + prefix + k)} <> '' THEN {_ident('_t' + prefix + k)} END" for k in keys]
+    return F.expr(f"coalesce({', '.join(picks)})")
 
 
 def staged_has_key(key: str, prefix: str = "_j_") -> Column:
@@ -179,4 +254,4 @@ def staged_has_key(key: str, prefix: str = "_j_") -> Column:
 
 
 def staged_text(key: str, prefix: str = "_j_") -> Column:
-    return js_text(F.col(prefix + key))
+    return F.col("_t" + prefix + key)

@@ -89,7 +89,7 @@ def supplier_products(df: DataFrame) -> DataFrame:
     keys = [k for _, aliases, _ in SUPPLIER_FIELDS for k in aliases] + SUPPLIER_IMAGE_KEYS
     staged = J.with_key_texts(df, keys)
     cols = [J.staged_first_truthy(aliases, default).alias(name) for name, aliases, default in SUPPLIER_FIELDS]
-    lists = [F.when(J.js_truthy(F.col(f"_j_{k}")) & F.col(f"_j_{k}").startswith("["),
+    lists = [F.when(J.js_truthy(f"_j_{k}") & F.col(f"_j_{k}").startswith("["),
                     F.from_json(F.col(f"_j_{k}"), "array<string>")) for k in SUPPLIER_IMAGE_KEYS]
     images = F.coalesce(*lists, F.array().cast("array<string>"))
     out = staged.select(*cols, images.alias("images"), F.col("payload").alias("raw"), "retrieved_at")
@@ -115,6 +115,7 @@ def listing_products(df: DataFrame) -> DataFrame:
     keys = sorted({k for _, aliases in LISTING_FIELDS for k in aliases} | {"currency"})
     staged = exploded.select("keyword", "retrieved_at", "product_no",
                              *[F.to_json(J.field(F.col("p"), _k(k))).alias(f"_j_{k}") for k in keys])
+    staged = J.with_text_layers(staged, keys)
     cols = [J.staged_first_truthy(aliases).alias(name) for name, aliases in LISTING_FIELDS]
     currency = F.when(J.staged_has_key("currency"), J.staged_text("currency")).otherwise(DEFAULT_CURRENCY)
     return staged.select("keyword", "retrieved_at", (F.col("product_no") + 1).alias("product_no"), *cols,
@@ -133,10 +134,10 @@ def listing_attributes(df: DataFrame) -> DataFrame:
         if name in LISTING_ATTRIBUTE_FALLBACKS:
             val = F.coalesce(val, J.staged_text(LISTING_ATTRIBUTE_FALLBACKS[name]))
         cols.append(val.alias(name))
-    video = F.when(J.js_truthy(F.col("_j_videoList")) & F.col("_j_videoList").startswith("["),
+    video = F.when(J.js_truthy("_j_videoList") & F.col("_j_videoList").startswith("["),
                    F.from_json(F.col("_j_videoList"), "array<string>"))
     video_list = F.coalesce(video, F.array().cast("array<string>"))
-    has_video = J.js_truthy(F.col("_j_isVideo"))
+    has_video = J.js_truthy("_j_isVideo")
     free = F.coalesce(F.col("_j_addMarkStatus").try_cast("double") == 1, F.lit(False))
     currency = F.when(J.staged_has_key("currency"), J.staged_text("currency")).otherwise(DEFAULT_CURRENCY)
     out = rows.select("keyword", "retrieved_at", *cols, video_list.alias("video_list"), has_video.alias("has_video"),
@@ -147,12 +148,12 @@ def listing_attributes(df: DataFrame) -> DataFrame:
 FINGERPRINT_KEYS = ["id", "productId", "product_id", "title", "name"]
 
 
-def fingerprint(v: Column) -> Column:
+def fingerprint(v: Column | str) -> Column:
     """Canonical product id: the first present id field, else the SHA-1 of
     ``title|first image URL``, so products without ids still dedupe.
 
     Reads the staged key texts of :data:`FINGERPRINT_KEYS` and the parsed
-    payload ``v`` (for the images)."""
+    payload ``v``, a VARIANT column or its name (for the images)."""
     ids = J.staged_first_present(["id", "productId", "product_id"])
     title = strip(J.staged_first_truthy(["title", "name"], ""))
     img = F.coalesce(F.get(J.image_urls(v), 0), F.lit(""))
@@ -181,7 +182,7 @@ def dedupe_first(df: DataFrame) -> DataFrame:
 def dedupe_fingerprint(df: DataFrame) -> DataFrame:
     """The first row per canonical id (see :func:`fingerprint`)."""
     staged = J.with_key_texts(df, FINGERPRINT_KEYS)
-    keyed = staged.select(fingerprint(F.col("_v")).alias("canonical_id"), "keyword", *CRAWL_ORDER)
+    keyed = staged.select(fingerprint("_v").alias("canonical_id"), "keyword", *CRAWL_ORDER)
     return first_per_key(keyed, "canonical_id").select("canonical_id", "keyword", "retrieved_at", "payload")
 
 
@@ -212,7 +213,7 @@ def merge_catalogs(inputs: list[tuple[str, DataFrame, str]]) -> DataFrame:
 def image_url_rows(df: DataFrame) -> DataFrame:
     """Each row's image URLs, distinct and in order."""
     return with_payload(df).select("keyword", "page", "pos", "retrieved_at",
-                                   J.image_urls(F.col("_v")).alias("urls"))
+                                   J.image_urls("_v").alias("urls"))
 
 
 def product_handles(df: DataFrame) -> DataFrame:
@@ -243,10 +244,10 @@ def canonical_products(df: DataFrame, source: str = "dsers", keep: list[str] | N
         return J.staged_first_truthy(keys)
 
     rows = J.with_key_texts(df, CANONICAL_KEYS).withColumn("_j_pricing_price", F.to_json(J.field(v, "$.pricing.price")))
-    nested_price = F.when(J.js_truthy(F.col("_j_pricing_price")), J.js_text(F.col("_j_pricing_price")))
+    nested_price = F.when(J.js_truthy("_j_pricing_price"), J.js_text("_j_pricing_price"))
     price = F.coalesce(t(["price", "salePrice", "minPrice"]), nested_price, t(["sellPrice"]))
     return rows.select(
-        fingerprint(v).alias("id"),
+        fingerprint("_v").alias("id"),
         t(["id", "productId", "product_id", "sku", "pid"]).alias("raw_id"),
         F.lit(source).alias("source"),
         strip(F.coalesce(t(["title", "name", "productNameEn"]), F.lit(""))).alias("title"),
@@ -257,7 +258,7 @@ def canonical_products(df: DataFrame, source: str = "dsers", keep: list[str] | N
         price.alias("price"),
         F.coalesce(t(["currency"]), F.lit(DEFAULT_CURRENCY)).alias("currency"),
         t(["url", "productUrl"]).alias("url"),
-        J.image_urls(v).alias("image_urls"),
+        J.image_urls("_v").alias("image_urls"),
         F.array().cast("array<string>").alias("local_images"),
         F.col("payload").alias("raw"),
         *[F.col(c) for c in (keep or [])])
@@ -301,7 +302,11 @@ def score_filter(df: DataFrame, min_score: float = 5.0, score: Column | None = N
     :func:`margin_score`), keep ``_score >= min_score``, then canonicalise."""
     expr = score if score is not None else margin_score()
     staged = J.with_key_texts(df, SCORE_KEYS)
-    scored = staged.select(*df.columns, expr.alias("_score")).filter(F.col("_score") >= float(min_score))
+    # The partition id column is nondeterministic, so the optimizer keeps the
+    # filter above this projection: the payload is parsed once per row rather
+    # than once per score key inside a pushed-down condition.
+    scored = (staged.select(*df.columns, expr.alias("_score"), F.spark_partition_id().alias("_part"))
+              .filter(F.col("_score") >= float(min_score)).drop("_part"))
     return canonical_products(scored, source, keep=["_score"])
 
 
