@@ -59,3 +59,30 @@ def work_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below :func:`work_root`."""
     return "/".join([work_root(spark), *parts])
+
+
+_SHIPPED: dict[int, set[str]] = {}
+
+
+def ship_code(spark: SparkSession, *packages) -> None:
+    """Make Python packages importable on the executors.
+
+    Pandas UDFs refer to their functions by module, so the Python workers
+    must be able to import this package.  A cluster job normally passes a zip
+    with ``--py-files``; this does the same from a running session by zipping
+    each package (a module object) once and adding it with ``addPyFile``.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    done = _SHIPPED.setdefault(id(sc), set())
+    for pkg in packages:
+        name = pkg.__name__
+        if name in done:
+            continue
+        folder = os.path.dirname(os.path.abspath(pkg.__file__))
+        parent = os.path.dirname(folder)
+        out = tempfile.mkdtemp(prefix="quarry-code-")
+        archive = shutil.make_archive(os.path.join(out, name), "zip", root_dir=parent, base_dir=name)
+        sc.addPyFile(archive)
+        done.add(name)
