@@ -45,7 +45,7 @@ def read_rdb_lines(spark: SparkSession, path: str) -> DataFrame:
     Each listing is read whole (``wholetext``), which keeps the line order.
     """
     from pyspark.sql import functions as F
-    df = spark.read.option("wholetext", True).text(path).select(
+    df = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"), "value")
     return df.select("file_name", F.posexplode(F.split(F.regexp_replace("value", "\r", ""), "\n", -1))
                      .alias("pos", "line")).select("file_name", (F.col("pos") + 1).alias("line_no"), "line")
