@@ -48,3 +48,25 @@ def top_n_per_group(df: DataFrame, group: list[str], order: list[Column], n: int
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= n)
+
+
+
+def bucketed_row_number(df: DataFrame, group: list[str], bucket: Column, order: list[Column],
+                        name: str = "rank") -> DataFrame:
+    """Add ``name`` = ``row_number()`` within ``group`` in ``order``, where
+    ``bucket`` is a coarse key that never decreases along ``order`` (such as
+    the minute of a time column).
+
+    Rows are numbered inside each (group, bucket) window, and the counts of
+    a group's earlier buckets (a table of one row per group and bucket) are
+    added back, so a hot group is spread over as many tasks as it has buckets.
+    """
+    staged = df.withColumn("_rb", bucket)
+    inner = Window.partitionBy(*group, "_rb").orderBy(*order)
+    staged = staged.withColumn("_rw", F.row_number().over(inner))
+    counts = staged.groupBy(*group, "_rb").agg(F.count(F.lit(1)).alias("_rn"))
+    before = Window.partitionBy(*group).orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*group, "_rb", F.coalesce(F.sum("_rn").over(before), F.lit(0)).alias("_ro"))
+    cond = [staged[g].eqNullSafe(offsets[g]) for g in group] + [staged["_rb"].eqNullSafe(offsets["_rb"])]
+    out = staged.join(offsets, cond).select(staged["*"], offsets["_ro"])
+    return out.withColumn(name, (F.col("_ro") + F.col("_rw")).cast("int")).drop("_rb", "_rw", "_ro")

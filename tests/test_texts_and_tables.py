@@ -71,3 +71,15 @@ def test_rdb_lines_keep_order_and_numbers(spark, scratch):
     got = [tuple(r) for r in read_rdb_lines(spark, path).orderBy("line_no").collect()]
     assert [(n, line) for _, n, line in got] == [(1, "# comment"), (2, "site_no\tstation_nm"), (3, "5s\t15s"),
                                                  (4, ""), (5, "01\tA"), (6, "")]
+
+
+def test_bucketed_row_number_matches_row_number_with_a_hot_group(spark):
+    from pyspark.sql import Window
+    from quarry.operators.ranking import bucketed_row_number
+    # One group holds most rows; ties in the order column are broken by id.
+    rows = [("hot", i % 97, i) for i in range(3000)] + [("cold", i % 5, i) for i in range(40)] + [(None, 1, 1)]
+    df = spark.createDataFrame(rows, "g string, t int, id int")
+    got = bucketed_row_number(df, ["g"], F.floor(F.col("t") / 10), [F.col("t"), F.col("id")], "rn")
+    w = Window.partitionBy("g").orderBy("t", "id")
+    want = df.withColumn("rn", F.row_number().over(w))
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == sorted((tuple(r) for r in want.collect()), key=repr)
