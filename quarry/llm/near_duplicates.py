@@ -206,3 +206,14 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
     named = smallest.join(firsts, "component").select(F.col("node").alias("set_key"), "component_id")
     joined = rows.join(named, "set_key").select("doc_id", "n_shingles", "component_id")
     return joined.union(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the smallest id.
+
+    Of rows that repeat both id and text, one stays.  Rows without an id are dropped only
+    as such repeats.  All columns are kept.
+    """
+    ids = near_duplicate_groups(docs, text, doc_id).groupBy("doc_id").agg(F.max("kept").alias("kept"))
+    gone = ids.filter(~F.col("kept")).select(F.col("doc_id").alias(doc_id))
+    return docs.join(gone, doc_id, "left_anti").select(docs.columns).dropDuplicates([doc_id, text])

@@ -94,11 +94,12 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def split_words(column: pa.Array, lower: bool = True) -> Words:
-    """Cut every text of a column into words. ``lower`` hashes A-Z as a-z."""
+def split_words(column: pa.Array, lower: bool = True, space: np.ndarray = SPACE) -> Words:
+    """Cut every text of a column into words. ``lower`` hashes A-Z as a-z; ``space`` marks
+    the bytes between words."""
     data, offsets = text_bytes(column)
     inside = np.zeros(len(data) + 2, bool)
-    np.logical_not(SPACE[data], out=inside[1:-1])
+    np.logical_not(space[data], out=inside[1:-1])
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     start = np.flatnonzero(inside[1:] & (cut | ~inside[:-1]))
