@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.subwords import encoder, tokenizer_path
+from quarry.llm.subwords import encoder, tokenizer_path, utf8
 from quarry.llm.words import small_batches
 
 END_ID = 2
@@ -152,7 +152,7 @@ def pack_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
         for batch in small_batches(batches, "text"):
             id_type = batch.schema.field("doc_id").type
-            encoded = encoder(path).encode(batch.column("text").to_pylist())
+            encoded = encoder(path).encode(utf8(batch.column("text")))
             for key, ids in zip(batch.column("doc_id").to_pylist(), encoded):
                 packer.add(Piece(key, 0, ids + end, len(ids) // 4 + 1))
             if packer.rows:
