@@ -23,6 +23,7 @@ BLOCK = 64
 NEIGHBOURS = 15
 EXAMPLES = 3000
 LEAST_EVIDENCE = 20.0
+LEAST_RATIO = 4
 
 _BETWEEN = SPACE.copy()
 _BETWEEN[:128] = [not chr(i).isalnum() for i in range(128)]
@@ -35,8 +36,8 @@ def _terms(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def _telling(terms: np.ndarray, toxic: np.ndarray, n_toxic: int, n: int) -> np.ndarray:
-    """Terms whose share of toxic examples differs from the overall share by a
-    log-likelihood ratio of at least ``LEAST_EVIDENCE``."""
+    """Terms that one label uses at least ``LEAST_RATIO`` times as often as the other, with
+    a log-likelihood ratio of at least ``LEAST_EVIDENCE``."""
     found, at = np.unique(terms, return_inverse=True)
     sizes = np.array([[n - n_toxic], [n_toxic]])
     has = np.stack([np.bincount(at, ~toxic), np.bincount(at, toxic)])
@@ -44,7 +45,8 @@ def _telling(terms: np.ndarray, toxic: np.ndarray, n_toxic: int, n: int) -> np.n
     table, expected = np.concatenate([has, sizes - has]), np.concatenate([likely, sizes - likely])
     with np.errstate(divide="ignore", invalid="ignore"):
         parts = np.where(table > 0, table * np.log(table / expected), 0)
-    return found[2 * parts.sum(0) >= LEAST_EVIDENCE]
+    rates = (has + 0.5) / (sizes + 1)
+    return found[(2 * parts.sum(0) >= LEAST_EVIDENCE) & (rates.max(0) >= LEAST_RATIO * rates.min(0))]
 
 
 class ExampleIndex:
