@@ -8,9 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.language_model import score_texts
 from quarry.llm.lengths import context_limits, length_histogram
 from quarry.llm.mixing import mix_sources
 from quarry.llm.near_duplicates import near_duplicate_groups
+from quarry.llm.neighbours import nearest_neighbours
 from quarry.llm.packing import pack_documents
 from quarry.llm.repetition import judge_repetition
 from quarry.llm.toxicity import fit_examples, score_toxicity
@@ -27,6 +29,11 @@ URL_RULES = """
 TOXIC_FROM = 0.7
 
 
+def vector_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    return nearest_neighbours(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents each block of the source mixture holds."""
     docs = read_table(spark, base_dir, "documents")
@@ -74,3 +81,9 @@ def repetition_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def token_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token totals for every context limit, one row per document length."""
     return context_limits(length_histogram(read_table(spark, base_dir, "documents")))
+
+
+def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document, with every tenth left out of training."""
+    scored = score_texts(read_table(spark, base_dir, "documents"), _fold(10) != 0)
+    return scored.withColumn("held_out", F.coalesce(_fold(10) == 0, F.lit(False)))
