@@ -108,6 +108,8 @@ def _covered(start: np.ndarray, length: np.ndarray, n: int) -> np.ndarray:
 
 def _duplicate_lines(words: Words) -> np.ndarray:
     """Per text, the lines that hold a word and equal an earlier line."""
+    if not len(words.start):
+        return np.zeros(len(words.first) - 1, np.int64)
     breaks = np.flatnonzero(words.data == 10)
     start = np.unique(np.concatenate([words.offsets[:-1], breaks + 1]))
     start = start[start < len(words.data)]

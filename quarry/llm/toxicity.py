@@ -70,7 +70,7 @@ class ExampleIndex:
         told.sort(key=lambda i: (int(vectors[i][0][vectors[i][1].argmax()]), i))
         self.ids, self.toxic, self.weight = [ids[i] for i in told], toxic[told], weight[told]
         self.blocks = -(-len(told) // BLOCK)
-        owner = np.repeat(np.arange(len(told)), [len(vectors[i][0]) for i in told])
+        owner = np.repeat(np.arange(len(told)), np.array([len(vectors[i][0]) for i in told], int))
         term = np.concatenate([vectors[i][0] for i in told] or [[]]).astype(int)
         value = np.concatenate([vectors[i][1] for i in told] or [[]])
         order = np.lexsort((owner, term))
@@ -79,7 +79,7 @@ class ExampleIndex:
         self.first = np.searchsorted(cell, np.arange(len(self.terms) * max(self.blocks, 1) + 1))
         self.most = np.zeros(len(self.terms) * max(self.blocks, 1))
         np.maximum.at(self.most, cell, self.value)
-        self.most = self.most.reshape(len(self.terms), -1)
+        self.most = self.most.reshape(len(self.terms), max(self.blocks, 1))
         silent = [i for i in range(n) if not len(vectors[i][0])]
         self.rest = float((weight[silent] @ toxic[silent] + 0.1) / (weight[silent].sum() + 1)) if n else 0.0
         votes = np.array([self.vote(*vectors[i], leave=k)[0] for k, i in enumerate(told)])
