@@ -62,7 +62,8 @@ def catalog_query(books: DataFrame, author: str | None = None, keyword: str | No
     subj = ascii_lower(subjects_json(F.col("subjects")))
 
     def like(c: Column, p: str) -> Column:
-        return c.like(f"%{p.translate(str.maketrans(_UPPER, _LOWER))}%")
+        folded = p.translate(str.maketrans(_UPPER, _LOWER)).replace("\\", "\\\\")
+        return c.like(f"%{folded}%")
 
     cond = F.lit(True)
     if author:
@@ -72,7 +73,7 @@ def catalog_query(books: DataFrame, author: str | None = None, keyword: str | No
     if topic:
         cond = cond & like(subj, topic)
     out = books.filter(cond).select("id", "title", "author").orderBy("id")
-    return out.limit(limit) if limit else out
+    return out if limit is None else out.limit(limit)
 
 
 def distinct_values(books: DataFrame, col: str = "author", limit: int | None = None) -> DataFrame:
@@ -83,4 +84,4 @@ def distinct_values(books: DataFrame, col: str = "author", limit: int | None = N
             .distinct())
     ranked = global_rank(vals, [F.lower(F.col(col)), F.col(col)])
     out = ranked.select(F.col("rank").cast("int"), col)
-    return out.filter(F.col("rank") <= limit) if limit else out
+    return out if limit is None else out.filter(F.col("rank") <= limit)

@@ -8,6 +8,8 @@ Payloads stay JSON text at rest and are parsed once per row into a VARIANT
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,30 +44,18 @@ LISTING_FIELDS = [
     ("inventory", ["warehouseInventoryNum"]),
 ]
 
-# Wide listing attribute row: output name and the listing key it is read from.
-LISTING_ATTRIBUTES = [
-    ("id", "id"), ("sku", "sku"), ("spu", "spu"), ("name_en", "nameEn"), ("image", "bigImage"),
-    ("sell_price", "sellPrice"), ("now_price", "nowPrice"), ("discount_price", "discountPrice"),
-    ("discount_rate", "discountPriceRate"), ("category_id", "categoryId"),
-    ("category_lvl1_name", "oneCategoryName"), ("category_lvl2_name", "twoCategoryName"),
-    ("category_lvl3_name", "threeCategoryName"), ("category_lvl1_id", "oneCategoryId"),
-    ("category_lvl2_id", "twoCategoryId"), ("category_lvl3_id", "categoryId"),
-    ("product_type", "productType"), ("supplier_name", "supplierName"), ("customization", "customization"),
-    ("is_personalized", "isPersonalized"), ("has_ce_cert", "hasCECertification"),
-    ("description", "description"), ("warehouse_inventory_num", "warehouseInventoryNum"),
-    ("verified_inventory_total", "totalVerifiedInventory"),
-    ("unverified_inventory_total", "totalUnVerifiedInventory"),
-    ("verified_warehouse_flag", "verifiedWarehouse"), ("listed_num", "listedNum"),
-    ("sale_status", "saleStatus"), ("authority_status", "authorityStatus"), ("create_at", "createAt"),
-    ("delivery_cycle", "deliveryCycle"),
-]
-# Fallback keys of the landed listing shape for attributes the live API names differently.
-LISTING_ATTRIBUTE_FALLBACKS = {"id": "pid", "sku": "productSku", "name_en": "productNameEn",
-                               "image": "productImage"}
+# Payload keys of a listing that its attribute row shows, each as a column in snake case.
+LISTING_KEYS = """
+    id spu sku nameEn description bigImage productType customization isPersonalized hasCECertification
+    categoryId oneCategoryId oneCategoryName twoCategoryId twoCategoryName threeCategoryName
+    sellPrice nowPrice discountPrice discountPriceRate
+    warehouseInventoryNum totalVerifiedInventory totalUnVerifiedInventory verifiedWarehouse
+    supplierName listedNum saleStatus authorityStatus deliveryCycle createAt
+""".split()
+# Landed rows name some keys differently.
+LANDED_KEYS = {"id": "pid", "sku": "productSku", "nameEn": "productNameEn", "bigImage": "productImage"}
 
 # Canonical product defaults.
-DEFAULT_VENDOR = "AliExpress via DSers"
-DEFAULT_CATEGORY = "Electronics / Retro Gaming"
 DEFAULT_CURRENCY = "USD"
 
 # Constant storefront import columns.
@@ -83,6 +73,11 @@ def _k(key: str) -> str:
     return f"$['{key}']"
 
 
+def snake_case(key: str) -> str:
+    """``categoryId`` as ``category_id``."""
+    return re.sub(r"(?<=[a-z])(?=[A-Z])", "_", key).lower()
+
+
 def supplier_products(df: DataFrame) -> DataFrame:
     """Nine supplier product fields, each the first truthy alias (else its
     default), plus ``raw`` and ``retrieved_at``."""
@@ -116,7 +111,10 @@ def listing_products(df: DataFrame) -> DataFrame:
     staged = exploded.select("keyword", "retrieved_at", "product_no",
                              *[F.to_json(J.field(F.col("p"), _k(k))).alias(f"_j_{k}") for k in keys])
     staged = J.with_text_layers(staged, keys)
-    cols = [J.staged_first_truthy(aliases).alias(name) for name, aliases in LISTING_FIELDS]
+    # a price or count of 0 is a value; only a discount or category of nothing gives way
+    pick = lambda name, keys: (J.staged_first_truthy(keys) if name in ("discount_price", "category") else
+                               F.coalesce(*(J.staged_text(k) for k in keys)))
+    cols = [pick(name, aliases).alias(name) for name, aliases in LISTING_FIELDS]
     currency = F.when(J.staged_has_key("currency"), J.staged_text("currency")).otherwise(DEFAULT_CURRENCY)
     return staged.select("keyword", "retrieved_at", (F.col("product_no") + 1).alias("product_no"), *cols,
                          currency.alias("currency"))
@@ -124,16 +122,12 @@ def listing_products(df: DataFrame) -> DataFrame:
 
 def listing_attributes(df: DataFrame) -> DataFrame:
     """The wide 35-field listing attribute row of every listing-shaped row."""
-    keys = sorted({k for _, k in LISTING_ATTRIBUTES} | set(LISTING_ATTRIBUTE_FALLBACKS.values())
+    keys = sorted({*LISTING_KEYS, *LANDED_KEYS.values()}
                   | {"pid", "videoList", "isVideo", "addMarkStatus", "currency"})
     staged = J.with_key_texts(df, keys)
     rows = staged.filter(J.staged_has_key("pid") | J.staged_has_key("id"))
-    cols = []
-    for name, key in LISTING_ATTRIBUTES:
-        val = J.staged_text(key)
-        if name in LISTING_ATTRIBUTE_FALLBACKS:
-            val = F.coalesce(val, J.staged_text(LISTING_ATTRIBUTE_FALLBACKS[name]))
-        cols.append(val.alias(name))
+    cols = [F.coalesce(*(J.staged_text(k) for k in (key, LANDED_KEYS.get(key)) if k)).alias(snake_case(key))
+            for key in LISTING_KEYS]
     video = F.when(J.js_truthy("_j_videoList") & F.col("_j_videoList").startswith("["),
                    F.from_json(F.col("_j_videoList"), "array<string>"))
     video_list = F.coalesce(video, F.array().cast("array<string>"))
@@ -229,13 +223,14 @@ CANONICAL_KEYS = sorted(set(FINGERPRINT_KEYS) | {"sku", "pid", "productNameEn",
                                                   "productUrl"})
 
 
-def canonical_products(df: DataFrame, source: str = "dsers", keep: list[str] | None = None) -> DataFrame:
+def canonical_products(df: DataFrame, source: str = "dsers", keep: list[str] | None = None,
+                       vendor: str = "unknown", category: str = "uncategorised") -> DataFrame:
     """Map any product payload to the common 14-field product record.
 
     Fallbacks: title from title, name, productNameEn; description from
     description, desc; price from price, salePrice, minPrice, pricing.price,
-    sellPrice; vendor from storeName, sellerName, vendor (else a default);
-    category from categoryName, category (else a default); URL from url,
+    sellPrice; vendor from storeName, sellerName, vendor (else ``vendor``);
+    category from categoryName, category (else ``category``); URL from url,
     productUrl.  The search keyword becomes the only tag.
     """
     v = F.col("_v")
@@ -252,8 +247,8 @@ def canonical_products(df: DataFrame, source: str = "dsers", keep: list[str] | N
         F.lit(source).alias("source"),
         strip(F.coalesce(t(["title", "name", "productNameEn"]), F.lit(""))).alias("title"),
         strip(F.coalesce(t(["description", "desc"]), F.lit(""))).alias("description"),
-        F.coalesce(t(["storeName", "sellerName", "vendor"]), F.lit(DEFAULT_VENDOR)).alias("vendor"),
-        F.coalesce(t(["categoryName", "category"]), F.lit(DEFAULT_CATEGORY)).alias("category"),
+        F.coalesce(t(["storeName", "sellerName", "vendor"]), F.lit(vendor)).alias("vendor"),
+        F.coalesce(t(["categoryName", "category"]), F.lit(category)).alias("category"),
         F.when(F.col("keyword") != "", F.array("keyword")).otherwise(F.array().cast("array<string>")).alias("tags"),
         price.alias("price"),
         F.coalesce(t(["currency"]), F.lit(DEFAULT_CURRENCY)).alias("currency"),

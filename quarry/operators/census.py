@@ -134,26 +134,18 @@ def metric_series(panel: DataFrame, rollup: DataFrame, metrics: list[str] = PANE
     both = long(panel, "map", F.col("CountyFIPS")).unionByName(long(rollup, "line", F.col("state_abbr")))
     title = F.concat_ws(" ", F.col("state_abbr"), split_camel_case(F.col("c.metric")))
     return both.select("state_abbr", F.col("c.metric").alias("metric"), "kind", title.alias("title"),
-                       "region_id", "Year", F.col("c.value").alias("value"))
-
-
-def parse_years(spec: str) -> list[int]:
-    """``2009-2023,2025`` -> sorted distinct years (inclusive ranges)."""
-    years: set[int] = set()
-    for part in spec.split(","):
-        part = part.strip()
-        if not part:
-            continue
-        if "-" in part:
-            a, b = part.split("-", 1)
-            lo, hi = int(a), int(b)
-            years.update(range(min(lo, hi), max(lo, hi) + 1))
-        else:
-            years.add(int(part))
-    return sorted(years)
-
-
-def request_grid(raw: DataFrame, years: list[int], states: list[str] | None = None) -> DataFrame:
+                       "region_id", "Year", F.col("c.value").alias("value")).filter("value is not null")
+
+
+def listed_years(listing: str) -> Column:
+    """The distinct years of a listing such as ``2009-2023,2025``, as a sorted array."""
+    spans = F.filter(F.split(F.lit(listing), ","), lambda span: F.trim(span) != "")
+    ends = F.transform(spans, lambda span: F.split(span, "-").cast("array<int>"))
+    years = F.flatten(F.transform(ends, lambda e: F.sequence(F.get(e, 0), F.element_at(e, -1))))
+    return F.array_sort(F.array_distinct(years))
+
+
+def request_grid(raw: DataFrame, years: Column, states: list[str] | None = None) -> DataFrame:
     """Every (year, state) census request with the state's 2-digit code.
 
     A state's code is the most frequent padded ``state`` value of its rows
@@ -165,5 +157,5 @@ def request_grid(raw: DataFrame, years: list[int], states: list[str] | None = No
     best = top_n_per_group(codes, ["state_abbr"], [F.desc("n"), F.asc("code")], 1)
     if states is not None:
         best = best.filter(F.col("state_abbr").isin(list(states)))
-    return best.select(F.explode(F.array(*[F.lit(int(y)) for y in years])).alias("year"),
+    return best.select(F.explode(years).alias("year"),
                        "state_abbr", F.col("code").alias("state_fips"))

@@ -100,7 +100,7 @@ def gauge_sites(lines: DataFrame, bbox: tuple[float, float, float, float] | None
     data = data.withColumn("_f", fields).filter(~is_format & (F.size("_f") == F.size("_names")))
 
     def get(name: str):
-        return F.element_at("_f", F.array_position("_names", name).cast("int"))
+        return F.get("_f", (F.array_position("_names", name) - 1).cast("int"))  # null without that column
 
     out = data.select("file_name", "line_no", get("site_no").alias("site_no"), get("station_nm").alias("station_nm"),
                       parse_number(get("dec_long_va")).alias("lon"), parse_number(get("dec_lat_va")).alias("lat"),

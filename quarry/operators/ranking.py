@@ -1,7 +1,8 @@
 """Ordering helpers that never pull a whole table into one task.
 
 ``global_rank`` numbers rows 1..n in a total order: the table is range
-partitioned on the sort order and sorted within partitions, each partition
+partitioned on the sort order, sorted within partitions and written once to the
+checkpoint folder with each row's partition and position.  Each partition
 counts its rows, and a tiny table of per-partition offsets (one row per
 partition, so its size is bounded by the partition count) is broadcast back.
 No single-partition window over the data is involved.
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import work_root
+
 _POS_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -25,11 +28,14 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    work_root(spark)  # a local session without a checkpoint folder gets one here
+    # both reads below must see the same ranges, so they are computed once
     ranged = (df.repartitionByRange(n, *order)
               .sortWithinPartitions(*order)
               .withColumn("_gr_mid", F.monotonically_increasing_id())
               .withColumn("_gr_part", F.shiftright("_gr_mid", _POS_BITS))
-              .withColumn("_gr_pos", F.col("_gr_mid").bitwiseAND((1 << _POS_BITS) - 1)))
+              .withColumn("_gr_pos", F.col("_gr_mid").bitwiseAND((1 << _POS_BITS) - 1))
+              .checkpoint())
     counts = ranged.groupBy("_gr_part").agg(F.count(F.lit(1)).alias("_gr_n"))
     before = Window.orderBy("_gr_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_gr_part", F.coalesce(F.sum("_gr_n").over(before), F.lit(0)).alias("_gr_off"))

@@ -131,12 +131,20 @@ def keyword_corpus(inputs: list[tuple[str, DataFrame, list[str], bool]]) -> Data
 def _resolve_batch(base, href):
     import pandas as pd
     from urllib.parse import urljoin
-    return pd.Series([None if h is None else urljoin(b or "", h) for b, h in zip(base, href)])
+
+    def resolve(b: str | None, h: str | None) -> str | None:
+        try:
+            return None if h is None else urljoin(b or "", h)
+        except ValueError:  # such as an open bracket in the host
+            return None
+
+    return pd.Series([resolve(b, h) for b, h in zip(base, href)])
 
 
 def page_links(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> DataFrame:
     """Every ``href="..."`` of each page in document order (except ``../``
-    and ``./``), resolved against the page URL and classed by suffix.
+    and ``./``), resolved against the page URL and classed by suffix.  A malformed link has a null
+    ``abs_url``.
 
     Extraction and classification are native; only the relative-reference
     resolution (RFC 3986 dot segments) is a small vectorised pandas helper.

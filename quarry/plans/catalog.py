@@ -113,12 +113,13 @@ def storefront_catalog_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return storefront_rows(spark, base_dir)
 
 
-def url_fetch(spark: SparkSession, base_dir: str, per_product: int = 3, partitions: int = 16,
+def url_fetch(spark: SparkSession, base_dir: str, cached: DataFrame | None = None, fetcher=None,
               threads: int = 16) -> DataFrame:
-    """Fetch the first image URLs of every deduplicated product, surviving
-    failures; one row per product image with its status and content type."""
+    """Fetch the image URLs of every deduplicated product, surviving failures; one
+    row per product image with its status and content type.  URLs in ``cached`` (an
+    earlier result) are not fetched again and have the status ``cached``."""
     products = ops.canonical_products(ops.dedupe_fingerprint(_pages(spark, base_dir)))
-    targets = fetch.image_targets(products, "id", "image_urls", per_product)
-    fetched = fetch.fetch_urls(targets, "url", partitions=partitions, threads=threads)
+    targets = fetch.image_targets(products, "id", "image_urls")
+    fetched = fetch.fetch_urls(targets, "url", cached, fetcher, threads=threads)
     out = fetch.with_extension(fetched, targets)
-    return out.select("id", "url", "file", "status", "http_status", "content_type", "error")
+    return out.select("id", "url", "file", F.coalesce("status", F.lit("cached")).alias("status"), "http_status", "content_type", "error")

@@ -82,4 +82,4 @@ def metric_series(spark: SparkSession, base_dir: str) -> DataFrame:
 def census_request_grid(spark: SparkSession, base_dir: str, years: str = "2009-2023,2025",
                         states: list[str] | None = None) -> DataFrame:
     """The grid of county census requests per year and state."""
-    return ops.request_grid(read_table(spark, base_dir, "county_acs"), ops.parse_years(years), states)
+    return ops.request_grid(read_table(spark, base_dir, "county_acs"), ops.listed_years(years), states)

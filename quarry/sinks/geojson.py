@@ -26,7 +26,11 @@ def collections(features: DataFrame, feature_col: str = "feature", shards: int =
     if collection_props:
         extra = ", " + ", ".join(f"{_json.dumps(k)}: {_json.dumps(v)}" for k, v in collection_props.items())
     key = shard_key if shard_key is not None else F.pmod(F.xxhash64(F.col(feature_col)), F.lit(shards))
-    grouped = features.groupBy(key.alias("shard")).agg(F.collect_list(feature_col).alias("fs"))
+    grouped = features.groupBy(key.cast("bigint").alias("shard") if shard_key is None else key.alias("shard")).agg(
+        F.collect_list(feature_col).alias("fs"))
+    if shard_key is None:  # a shard without features is an empty collection
+        grouped = (features.sparkSession.range(shards).toDF("shard").join(grouped, "shard", "left")
+                   .withColumn("fs", F.coalesce("fs", F.array().cast("array<string>"))))
     body = F.array_join(F.col("fs"), ", ")
     text = F.concat(F.lit('{"type": "FeatureCollection"' + extra + ', "features": ['), body, F.lit("]}"))
     return grouped.select("shard", text.alias("value"))

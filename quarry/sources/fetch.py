@@ -1,8 +1,8 @@
 """Fetching tables of URLs on executors, surviving failures.
 
 Fetches repeat on task retries and on every action, so they must be
-read-only; land the responses (write them) before fanning out.  The number
-of partitions times the threads per task caps the load on the servers.
+read-only; land the responses (write them) before fanning out.  With
+``partitions``, that number times the threads per task caps the load on the servers.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def http_fetch(url: str, timeout: float = 10.0) -> tuple[int, str | None, bytes]
 
 
 def fetch_urls(urls: DataFrame, url_col: str = "url", cached: DataFrame | None = None, fetcher=None,
-               partitions: int = 8, threads: int = 8) -> DataFrame:
+               partitions: int | None = None, threads: int = 8) -> DataFrame:
     """Fetch every distinct URL not in ``cached`` (a table with ``url_col``).
 
     Each row gets ``status`` ok or failed, the HTTP status, content type,
@@ -50,13 +50,16 @@ def fetch_urls(urls: DataFrame, url_col: str = "url", cached: DataFrame | None =
                 rows = list(pool.map(one, b["url"].tolist()))
                 yield pd.DataFrame(rows, columns=["url", "status", "http_status", "content_type", "content", "error"])
 
-    return todo.repartition(partitions, "url").mapInPandas(run, FETCH_SCHEMA)
+    if partitions is not None:
+        todo = todo.repartition(partitions, "url")
+    return todo.mapInPandas(run, FETCH_SCHEMA)
 
 
-def image_targets(products: DataFrame, id_col: str, urls_col: str, per_product: int = 3) -> DataFrame:
-    """The first ``per_product`` image URLs of each product with the file name
-    they are saved under (``{id}_{i}.jpg``)."""
-    return products.select(id_col, F.posexplode(F.slice(urls_col, 1, per_product)).alias("i", "url")).select(
+def image_targets(products: DataFrame, id_col: str, urls_col: str, per_product: int | None = None) -> DataFrame:
+    """The image URLs of each product, or the first ``per_product`` of them, with the
+    file name they are saved under (``{id}_{i}.jpg``)."""
+    urls = F.col(urls_col) if per_product is None else F.slice(urls_col, 1, per_product)
+    return products.select(id_col, F.posexplode(urls).alias("i", "url")).select(
         id_col, "url", F.concat(F.col(id_col), F.lit("_"), F.col("i").cast("string"), F.lit(".jpg")).alias("file"))
 
 

@@ -59,33 +59,37 @@ def product_id(payload_col: str = "payload"):
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
 def dedupe_batch(batch: DataFrame, target_dir: str) -> None:
-    """Append the first row of every product id not yet in the target.
+    """Append each product's first row in crawl order, if it comes before those in the target.
 
-    Replaying a batch after a failure appends nothing twice: ids already in
-    the target are skipped.
+    Replaying a batch after a failure appends nothing twice.  A row that lands late
+    but was crawled earlier is appended too; readers take the first row of each id.
     """
     spark = batch.sparkSession
     keyed = batch.withColumn("product_id", product_id()).filter(F.col("product_id").isNotNull())
-    firsts = first_per_key(keyed, "product_id", CRAWL_ORDER).select("product_id", "keyword", "retrieved_at", "payload")
+    firsts = first_per_key(keyed, "product_id", CRAWL_ORDER).select(
+        "product_id", *dict.fromkeys([*CRAWL_ORDER, "keyword", "retrieved_at", "payload"]))
     existing = _read_or_none(spark, target_dir)
     if existing is not None:
-        firsts = firsts.join(existing.select("product_id"), "product_id", "left_anti")
+        seen = existing.groupBy("product_id").agg(F.min(F.struct(*CRAWL_ORDER)).alias("_seen"))
+        firsts = (firsts.join(seen, "product_id", "left")
+                  .filter(F.col("_seen").isNull() | (F.struct(*CRAWL_ORDER) < F.col("_seen"))).drop("_seen"))
     firsts.write.mode("append").parquet(target_dir)
 
 
 def stream_dedupe(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str,
                   schema: StructType, glob: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read crawled responses as a stream and append each product id once.
+    """Read crawled responses as a stream and return the first row of each product id.
 
-    The target table itself is the durable set of seen ids and the stream
-    checkpoint is the crawl position.  Landed files are expected in crawl
-    order, so the first row of an id is in the earliest batch holding it.
+    The target table is the durable set of seen ids and the stream checkpoint is the
+    crawl position.  The result is the same for any order in which files land.
     """
     stream = _source(spark, source_dir, schema, glob, max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(lambda df, _epoch: dedupe_batch(df, target_dir))
@@ -94,4 +98,4 @@ def stream_dedupe(spark: SparkSession, source_dir: str, target_dir: str, checkpo
     existing = _read_or_none(spark, target_dir)
     if existing is None:
         return spark.createDataFrame([], "product_id string, keyword string, retrieved_at timestamp_ntz, payload string")
-    return existing
+    return first_per_key(existing, "product_id", CRAWL_ORDER).select("product_id", "keyword", "retrieved_at", "payload")
