@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quarry.operators import combine, vectors
 from quarry.operators import text as ops
-from quarry.operators import vectors
-from quarry.sinks import files
+from quarry.session import work_path
+from quarry.sinks import files, tables
+from quarry.sources import texts
 from quarry.sources.tables import read_table
 
 
@@ -68,3 +71,32 @@ def keyword_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """Resolved and classified links of the downloaded pages."""
     return ops.page_links(read_table(spark, base_dir, "pages"))
+
+
+def union_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All narratives, documents and conversations as one table that names each row's input."""
+    names = ["narratives", "documents", "conversations"]
+    return combine.union_inputs([read_table(spark, base_dir, n).select(F.lit(n).alias("input"), "*") for n in names])
+
+
+def term_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Search terms of the landed keyword and taxonomy lists."""
+    return texts.listed_terms(read_table(spark, base_dir, "term_files"))
+
+
+def sql_table_sink(spark: SparkSession, base_dir: str, table: str = "clean_narratives",
+                   if_exists: str = "replace") -> DataFrame:
+    """Write the clean narratives to the SQL table ``table`` and, as JSON documents, to
+    ``{table}_documents``; return both texts of every record as read back.
+
+    ``if_exists`` is ``replace``, ``append`` or ``fail``, which changes neither table if
+    one is there.
+    """
+    stored = f"{table}_documents"
+    if if_exists == "fail" and (found := [t for t in (table, stored) if spark.catalog.tableExists(t)]):
+        raise ValueError(f"already there: {', '.join(found)}")
+    records = narrative_text_clean(spark, base_dir)
+    tables.write_table(records, table, if_exists, work_path(spark, "tables", table))
+    tables.write_documents(records, stored, "doc_id", work_path(spark, "tables", stored), if_exists)
+    documents = spark.table(stored).select("doc_id", F.get_json_object("document", "$.clean_text").alias("document_text"))
+    return spark.table(table).join(documents, "doc_id").select("doc_id", "clean_text", "document_text")

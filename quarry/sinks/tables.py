@@ -18,10 +18,10 @@ def write_table(df: DataFrame, table: str, mode: str = "replace", path: str | No
     writer.saveAsTable(table)
 
 
-def write_documents(df: DataFrame, table: str, id_col: str, path: str | None = None) -> None:
-    """Append ``(id, document)`` rows: each row stored whole as one JSON
+def write_documents(df: DataFrame, table: str, id_col: str, path: str | None = None, mode: str = "append") -> None:
+    """Write ``(id, document)`` rows: each row stored whole as one JSON
     document (nested fields and nulls kept) under its id."""
     docs = df.select(F.col(id_col).alias("doc_id"),
                      F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]),
                                {"ignoreNullFields": "false"}).alias("document"))
-    write_table(docs, table, "append", path)
+    write_table(docs, table, mode, path)

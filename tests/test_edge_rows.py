@@ -2,13 +2,17 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import books, catalog, census, hazards, text
 from quarry.operators.assets import number_batches
+from quarry.plans import text as text_jobs
 from quarry.plans.catalog import url_fetch
 from quarry.sinks.geojson import write_collections
 from quarry.sources.books import parse_book_files
+from quarry.sources.tables import read_table
+from quarry.sources.texts import listed_terms
 
 
 def test_batches_are_full_whatever_columns_are_read(spark):
@@ -70,3 +74,34 @@ def test_all_images_are_fetched_but_the_cached(spark, tmp_path):
 
     found = url_fetch(spark, str(tmp_path), cached=spark.createDataFrame([(urls[0],)], "url string"), fetcher=fetcher)
     assert [r["status"] for r in found.orderBy("url").collect()] == ["cached", "ok", "failed", "ok"]
+
+
+def test_terms_of_landed_lists(spark):
+    lines = [("My_Taxonomy.txt", "# Product Taxonomy"), ("My_Taxonomy.txt", " Home & Garden >Lamps > retro lamp\r"),
+             ("My_Taxonomy.txt", "Pets"), ("keywords_1", "#tag "), ("keywords_1", " \t"), ("keywords_1", "a > b")]
+    rows = spark.createDataFrame([(f, i, line) for i, (f, line) in enumerate(lines)], "file_name string, line_no long, line string")
+    assert [(r["line_no"], r["category"], r["term"]) for r in listed_terms(rows).orderBy("line_no").collect()] == [
+        (1, "Home & Garden >Lamps > retro lamp", "retro lamp"), (2, "Pets", "Pets"), (3, None, "#tag"), (5, None, "a > b")]
+
+
+def test_union_keeps_every_row_and_column(spark, odd_dir):
+    found = text_jobs.union_inputs(spark, odd_dir)
+    inputs = {n: read_table(spark, odd_dir, n) for n in ("narratives", "documents", "conversations")}
+    assert {r["input"]: r["count"] for r in found.groupBy("input").count().collect()} == {n: t.count() for n, t in inputs.items()}
+    assert set(found.columns) == {"input"}.union(*(t.columns for t in inputs.values())) and dict(found.dtypes)["doc_id"] == "string"
+
+
+def test_sql_tables_hold_the_records_twice(spark, odd_dir):
+    records = text_jobs.narrative_text_clean(spark, odd_dir)
+    wanted = sorted(map(str, records.select("doc_id", "clean_text", "clean_text").collect()))
+    unique = records.groupBy("doc_id").count().filter("count > 1").isEmpty()
+    for _ in range(2):
+        found = text_jobs.sql_table_sink(spark, odd_dir, "kept_narratives")
+        assert not unique or len(found.collect()) == len(wanted)
+        assert found.filter("not clean_text <=> document_text").isEmpty() or not unique
+    with pytest.raises(ValueError):
+        text_jobs.sql_table_sink(spark, odd_dir, "kept_narratives", "fail")
+    text_jobs.sql_table_sink(spark, odd_dir, "kept_narratives", "append")
+    assert spark.table("kept_narratives").count() == 2 * len(wanted)
+    spark.sql("drop table kept_narratives")
+    spark.sql("drop table kept_narratives_documents")
