@@ -18,7 +18,7 @@ STEP = 24
 OWN_CLASSES = 44
 SHARED_CLASSES = 20
 KNOWN = 1024
-BATCH = 512
+BATCH = 128
 
 
 class Vocabulary(NamedTuple):
@@ -87,23 +87,32 @@ def cut_windows(lengths: np.ndarray) -> Windows:
 _AHEAD = np.triu(np.full((CONTEXT + STEP, CONTEXT + STEP), -1e9, np.float32), 1)
 
 
+def _times(x: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``x @ matrix`` as a single product, not one for each window."""
+    return (x.reshape(-1, x.shape[-1]) @ matrix).reshape(*x.shape[:-1], -1)
+
+
+def _exponentials(x: np.ndarray) -> None:
+    """Exponentials in place. Scores stay far below the limit, which only keeps sums finite."""
+    np.minimum(x, 60, out=x)
+    np.exp(x, out=x)
+
+
 def _forward(weights: list[np.ndarray], rows: np.ndarray, real: np.ndarray) -> tuple:
     tokens, places, query, key, value, inner, outer, classes, shift = weights
     x = tokens[rows] + places
-    q, k, v = x[:, CONTEXT:] @ query, x @ key, x @ value
+    last = np.ascontiguousarray(x[:, CONTEXT:])
+    q, k, v = _times(last, query * np.float32(WIDTH ** -0.5)), _times(x, key), _times(x, value)
     near = q @ k.transpose(0, 2, 1)
-    near *= WIDTH ** -0.5
     near += _AHEAD[CONTEXT:]
     near += np.where(real, np.float32(0), np.float32(-1e9))[:, None]
-    near -= near.max(2, keepdims=True)
-    np.exp(near, out=near)
-    near /= near.sum(2, keepdims=True)
-    seen = x[:, CONTEXT:] + near @ v
-    hidden = np.maximum(seen @ inner, 0)
-    out = seen + hidden @ outer
+    _exponentials(near)
+    near /= _times(near, np.ones((CONTEXT + STEP, 1), np.float32))
+    seen = last + near @ v
+    hidden = np.maximum(_times(seen, inner), 0)
+    out = seen + _times(hidden, outer)
     logits = out.reshape(-1, WIDTH) @ classes
     logits += shift
-    logits -= logits.max(1, keepdims=True)
     return x, q, k, v, near, seen, hidden, out, logits
 
 
@@ -119,8 +128,8 @@ def log_probabilities(weights: list[np.ndarray], vocabulary: Vocabulary, stream:
         logits = _forward(weights, rows[cut.inputs[part]], cut.real[part])[-1]
         to, scored = cut.targets[part].ravel(), cut.scored[part].ravel()
         chosen = logits[np.arange(len(logits)), groups[to]] + shares[to]
-        np.exp(logits, out=logits)
-        chosen -= np.log(logits.sum(1))
+        _exponentials(logits)
+        chosen -= np.log(logits @ np.ones(logits.shape[1], np.float32))
         found[to[scored]] = chosen[scored]
     return found
 
@@ -145,19 +154,20 @@ class Trainer:
     def _slopes(self, rows: np.ndarray, real: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> list[np.ndarray]:
         tokens, places, query, key, value, inner, outer, classes, shift = self.weights
         x, q, k, v, near, seen, hidden, out, error = _forward(self.weights, rows, real)
-        np.exp(error, out=error)
-        error /= error.sum(1, keepdims=True)
+        _exponentials(error)
+        error /= _times(error, np.ones((error.shape[1], 1), np.float32))
         error[np.arange(len(error)), targets] -= 1
         error *= (scored / max(scored.sum(), 1)).astype(np.float32)[:, None]
         flat = lambda a: a.reshape(-1, a.shape[-1])
         d_out = (error @ classes.T).reshape(out.shape)
-        d_hidden = (d_out @ outer.T) * (hidden > 0)
-        d_seen = d_out + d_hidden @ inner.T
+        d_hidden = _times(d_out, outer.T) * (hidden > 0)
+        d_seen = d_out + _times(d_hidden, inner.T)
         d_near = d_seen @ v.transpose(0, 2, 1)
-        d_near = near * (d_near - (d_near * near).sum(2, keepdims=True)) * np.float32(WIDTH ** -0.5)
-        d_q, d_k, d_v = d_near @ k, d_near.transpose(0, 2, 1) @ q, near.transpose(0, 2, 1) @ d_seen
-        d_x = d_k @ key.T + d_v @ value.T
-        d_x[:, CONTEXT:] += d_seen + d_q @ query.T
+        d_near -= np.einsum("ijk,ijk->ij", d_near, near)[..., None]
+        d_near *= near
+        d_q, d_k, d_v = d_near @ k * np.float32(WIDTH ** -0.5), d_near.transpose(0, 2, 1) @ q, near.transpose(0, 2, 1) @ d_seen
+        d_x = _times(d_k, key.T) + _times(d_v, value.T)
+        d_x[:, CONTEXT:] += d_seen + _times(d_q, query.T)
         d_tokens = np.stack([np.bincount(rows.ravel(), flat(d_x)[:, i], len(tokens)) for i in range(WIDTH)], 1)
         return [d_tokens.astype(np.float32), d_x.sum(0), flat(x[:, CONTEXT:]).T @ flat(d_q), flat(x).T @ flat(d_k),
                 flat(x).T @ flat(d_v), flat(seen).T @ flat(d_hidden), flat(hidden).T @ flat(d_out),
