@@ -16,41 +16,25 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import strip
 
-ISO_PATTERN = (r"^(\d{4})-(\d{2})-(\d{2})"
+ISO_PATTERN = (r"^\d{4}-\d{2}-\d{2}"
                r"(?:[ T](\d{2}):(\d{2})(?::(\d{2})(?:\.\d+)?)?"
                r" ?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?$")
-US_PATTERN = r"^(\d{2})/(\d{2})/(\d{4})$"
-
-
-def _parts(c: Column):
-    s = strip(c.cast("string"))
-    iso = s.rlike(ISO_PATTERN)
-    us = s.rlike(US_PATTERN)
-    y = F.when(iso, F.regexp_extract(s, ISO_PATTERN, 1)).when(us, F.regexp_extract(s, US_PATTERN, 3))
-    m = F.when(iso, F.regexp_extract(s, ISO_PATTERN, 2)).when(us, F.regexp_extract(s, US_PATTERN, 1))
-    d = F.when(iso, F.regexp_extract(s, ISO_PATTERN, 3)).when(us, F.regexp_extract(s, US_PATTERN, 2))
-    date = F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-MM-dd")
-    hh = F.when(iso, F.regexp_extract(s, ISO_PATTERN, 4))
-    mi = F.when(iso, F.regexp_extract(s, ISO_PATTERN, 5))
-    ss = F.when(iso, F.regexp_extract(s, ISO_PATTERN, 6))
-    return date, hh, mi, ss
+US_PATTERN = r"^\d{2}/\d{2}/\d{4}$"
 
 
 def lenient_date(c: Column) -> Column:
     """The calendar date of a lenient date text, or null."""
-    date, hh, mi, ss = _parts(c)
-    return date
+    s = strip(c.cast("string"))
+    return (F.when(s.rlike(ISO_PATTERN), F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd"))
+            .when(s.rlike(US_PATTERN), F.try_to_date(s, "MM/dd/yyyy")))
 
 
 def seconds_of_day(c: Column) -> Column:
     """Seconds since midnight of the wall-clock time in the text (0 when the text
     has no time); null when the time is impossible or the date does not parse."""
-    date, hh, mi, ss = _parts(c)
-    h = F.when(hh != "", hh.cast("int")).otherwise(F.lit(0))
-    m = F.when(mi != "", mi.cast("int")).otherwise(F.lit(0))
-    s = F.when(ss != "", ss.cast("int")).otherwise(F.lit(0))
-    ok = date.isNotNull() & (h < 24) & (m < 60) & (s < 60)
-    return F.when(ok, h * 3600 + m * 60 + s)
+    s = strip(c.cast("string"))
+    h, m, sec = (F.coalesce(F.regexp_extract(s, ISO_PATTERN, i).try_cast("int"), F.lit(0)) for i in (1, 2, 3))
+    return F.when(lenient_date(c).isNotNull() & (h < 24) & (m < 60) & (sec < 60), h * 3600 + m * 60 + sec)
 
 
 def whole_days_between(start: Column, end: Column) -> Column:

@@ -204,6 +204,14 @@ def with_text_layers(df, keys: list[str], prefix: str = "_j_"):
                          *[f"{_json_truthy_sql(_ident(prefix + k))} AS {_ident('_b' + prefix + k)}" for k in keys])
 
 
+def with_written_numbers(df, keys: list[str], payload_col: str = "payload", prefix: str = "_j_"):
+    """Give the staged texts of numbers their decimals back: a VARIANT reads ``51.0`` as ``51``."""
+    written = df.withColumn("_w", F.from_json(payload_col, ", ".join(f"{_ident(k)} string" for k in keys)))
+    return written.withColumns({
+        f"_t{prefix}{k}": F.when(F.col(prefix + k).rlike("^[-0-9]"), F.col("_w")[k]).otherwise(staged_text(k, prefix))
+        for k in keys}).drop("_w")
+
+
 def js_text(js: Column | str) -> Column:
     """``text`` from a JSON text (a column or a column name): strings
     unquoted, JSON null as null."""

@@ -82,7 +82,7 @@ def supplier_products(df: DataFrame) -> DataFrame:
     """Nine supplier product fields, each the first truthy alias (else its
     default), plus ``raw`` and ``retrieved_at``."""
     keys = [k for _, aliases, _ in SUPPLIER_FIELDS for k in aliases] + SUPPLIER_IMAGE_KEYS
-    staged = J.with_key_texts(df, keys)
+    staged = J.with_written_numbers(J.with_key_texts(df, keys), keys)
     cols = [J.staged_first_truthy(aliases, default).alias(name) for name, aliases, default in SUPPLIER_FIELDS]
     lists = [F.when(J.js_truthy(f"_j_{k}") & F.col(f"_j_{k}").startswith("["),
                     F.from_json(F.col(f"_j_{k}"), "array<string>")) for k in SUPPLIER_IMAGE_KEYS]
@@ -297,11 +297,9 @@ def score_filter(df: DataFrame, min_score: float = 5.0, score: Column | None = N
     :func:`margin_score`), keep ``_score >= min_score``, then canonicalise."""
     expr = score if score is not None else margin_score()
     staged = J.with_key_texts(df, SCORE_KEYS)
-    # The partition id column is nondeterministic, so the optimizer keeps the
-    # filter above this projection: the payload is parsed once per row rather
-    # than once per score key inside a pushed-down condition.
-    scored = (staged.select(*df.columns, expr.alias("_score"), F.spark_partition_id().alias("_part"))
-              .filter(F.col("_score") >= float(min_score)).drop("_part"))
+    # A filter on the score would be pushed below the parse and repeat it; one inside an array is not.
+    enough = F.filter(F.array(expr), lambda s: s >= float(min_score))
+    scored = staged.select(*df.columns, F.explode(enough).alias("_score"))
     return canonical_products(scored, source, keep=["_score"])
 
 

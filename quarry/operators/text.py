@@ -118,14 +118,16 @@ def keyword_corpus(inputs: list[tuple[str, DataFrame, list[str], bool]]) -> Data
             if c not in table.columns:
                 continue
             v = F.col(c).cast("string")
-            vals = table.select(F.explode(F.split(v, "\n", -1)).alias("v")) if split_lines else table.select(v.alias("v"))
-            parts.append(vals.select(F.lit(source).alias("source"), clean_text(F.col("v")).alias("text")))
+            # cleaned and filtered inside the array, so that each value is cleaned once
+            cleaned = F.transform(F.split(v, "\n", -1) if split_lines else F.array(v), clean_text)
+            parts.append(table.select(F.lit(source).alias("source"),
+                                      F.explode(F.filter(cleaned, lambda t: t != "")).alias("text")))
     if not parts:
         raise ValueError("none of the listed text columns exists")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.filter(F.col("text").isNotNull() & (F.col("text") != ""))
+    return out
 
 
 def _resolve_batch(base, href):

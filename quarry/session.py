@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_WORK_ROOTS: dict[int, str] = {}
 
@@ -61,6 +61,13 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), *parts])
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and read back from the shared checkpoint folder, for
+    tables that a job uses several times."""
+    work_root(df.sparkSession)  # a local session without the setting gets a folder here
+    return df.checkpoint()
+
+
 _SHIPPED: dict[int, set[str]] = {}
 
 

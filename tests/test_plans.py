@@ -27,3 +27,13 @@ def test_scan_prunes_columns(spark, sf001):
     plan = plan_of(enforcement.monthly_counts(spark, sf001))
     assert "ReadSchema: struct<source_file:string,apprehension_date:string>" in plan
     assert "StringStartsWith(source_file,Arrests)" in plan
+
+
+def test_midi_features_read_messages_once(spark, sf001):
+    plan = plan_of(music.band_energy(spark, sf001))
+    assert plan.count("FileScan parquet") <= 3
+
+
+def test_score_filter_parses_before_it_filters(spark, sf001):
+    plan = catalog.score_filter(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("Filter" in line and "try_variant_get" in line for line in plan.split("\n"))
