@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import json as J
 from quarry.operators import catalog as ops
+from quarry.session import work_path
 from quarry.sinks import files
 from quarry.sources import fetch
 from quarry.sources.tables import read_table
@@ -95,22 +98,21 @@ def detail_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_storefront_catalog(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Landed results -> canonical products without repeats -> storefront CSV,
-    canonical Parquet (nested fields flattened to dotted columns) and JSONL."""
+    """Landed results -> canonical products without repeats -> canonical Parquet
+    (nested fields flattened to dotted columns) and JSONL, and the storefront
+    CSV, whose rows are returned."""
     firsts = ops.dedupe_fingerprint(_pages(spark, base_dir))
-    products = ops.canonical_products(firsts).persist()
-    try:
-        files.write_jsonl(products, f"{out_dir}/canonical_jsonl")
-        files.write_parquet(ops.flatten_structs(products), f"{out_dir}/canonical_parquet")
-        files.write_csv(ops.storefront_rows(products), f"{out_dir}/storefront_csv")
-        return products
-    finally:
-        products.unpersist()
+    files.write_parquet(ops.flatten_structs(ops.canonical_products(firsts)), f"{out_dir}/canonical_parquet")
+    products = spark.read.parquet(f"{out_dir}/canonical_parquet")
+    files.write_jsonl(products, f"{out_dir}/canonical_jsonl")
+    rows = ops.storefront_rows(products)
+    files.write_csv(rows, f"{out_dir}/storefront_csv")
+    return rows
 
 
 def storefront_catalog_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The storefront import rows the catalog build writes."""
-    return storefront_rows(spark, base_dir)
+    """Build the catalog in a new folder of the session's work folder; returns its storefront rows."""
+    return write_storefront_catalog(spark, base_dir, work_path(spark, f"storefront-{uuid.uuid4().hex}"))
 
 
 def url_fetch(spark: SparkSession, base_dir: str, cached: DataFrame | None = None, fetcher=None,

@@ -15,7 +15,7 @@ def alert_geojson_export(spark: SparkSession, base_dir: str, keywords: str = "fl
 
 
 def write_alert_geojson(spark: SparkSession, base_dir: str, out_path: str, keywords: str = "flood",
-                        collection_props: dict | None = None, shards: int = 1) -> DataFrame:
+                        collection_props: dict | None = None, shards: int | None = None) -> DataFrame:
     """Write the matching alerts as FeatureCollections of their raw features,
     with ``collection_props`` merged at the top level."""
     alerts = ops.keyword_filter(ops.flatten_alerts(read_table(spark, base_dir, "alert_pages"), keep_raw=True),
@@ -33,7 +33,7 @@ def gauge_point_export(spark: SparkSession, base_dir: str,
 
 
 def write_gauge_points(spark: SparkSession, base_dir: str, out_path: str,
-                       bbox: tuple[float, float, float, float] | None = None, shards: int = 1) -> None:
+                       bbox: tuple[float, float, float, float] | None = None, shards: int | None = None) -> None:
     """Write the gauge sites as a FeatureCollection of points."""
     sites = ops.gauge_sites(read_table(spark, base_dir, "gauge_lines"), bbox)
     geojson.write_collections(ops.gauge_features(sites), out_path, shards=shards)

@@ -17,11 +17,12 @@ def feature_json(geometry_json: Column, properties: Column) -> Column:
     return F.concat(F.lit('{"type": "Feature", "geometry": '), geom, F.lit(', "properties": '), props, F.lit("}"))
 
 
-def collections(features: DataFrame, feature_col: str = "feature", shards: int = 1,
+def collections(features: DataFrame, feature_col: str = "feature", shards: int | None = None,
                 collection_props: dict | None = None, shard_key: Column | None = None) -> DataFrame:
-    """One FeatureCollection text per shard.  ``collection_props`` are merged
-    at the top level of every collection."""
+    """One FeatureCollection text per shard, by default as many as the session has
+    shuffle partitions.  ``collection_props`` are merged at the top level of every collection."""
     import json as _json
+    shards = shards or int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     extra = ""
     if collection_props:
         extra = ", " + ", ".join(f"{_json.dumps(k)}: {_json.dumps(v)}" for k, v in collection_props.items())
@@ -36,7 +37,7 @@ def collections(features: DataFrame, feature_col: str = "feature", shards: int =
     return grouped.select("shard", text.alias("value"))
 
 
-def write_collections(features: DataFrame, path: str, feature_col: str = "feature", shards: int = 1,
+def write_collections(features: DataFrame, path: str, feature_col: str = "feature", shards: int | None = None,
                       collection_props: dict | None = None, mode: str = "overwrite") -> None:
     """Write FeatureCollections, one file per shard (``shard=<n>/part-*``)."""
     (collections(features, feature_col, shards, collection_props)

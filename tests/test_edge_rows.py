@@ -57,7 +57,7 @@ def test_book_file_without_ebook_has_no_id(spark):
 
 
 def test_no_features_give_an_empty_collection(spark, tmp_path):
-    write_collections(spark.createDataFrame([], "feature string"), str(tmp_path / "out"))
+    write_collections(spark.createDataFrame([], "feature string"), str(tmp_path / "out"), shards=1)
     assert [json.loads(r["value"])["features"] for r in spark.read.text(str(tmp_path / "out")).collect()] == [[]]
 
 
