@@ -47,8 +47,9 @@ def fetch_urls(urls: DataFrame, url_col: str = "url", cached: DataFrame | None =
         from concurrent.futures import ThreadPoolExecutor
         with ThreadPoolExecutor(max_workers=threads) as pool:
             for b in batches:
-                rows = list(pool.map(one, b["url"].tolist()))
-                yield pd.DataFrame(rows, columns=["url", "status", "http_status", "content_type", "content", "error"])
+                for at in range(0, len(b), 4 * threads):  # few bodies in memory at a time
+                    rows = list(pool.map(one, b["url"].iloc[at:at + 4 * threads]))
+                    yield pd.DataFrame(rows, columns=["url", "status", "http_status", "content_type", "content", "error"])
 
     if partitions is not None:
         todo = todo.repartition(partitions, "url")

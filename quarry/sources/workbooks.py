@@ -67,14 +67,14 @@ def first_sheet_rows(data: bytes) -> list[tuple[int, list[str | None]]]:
 
 def _read_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
-        rows = []
         for name, content in zip(b["file_name"], b["content"]):
+            rows = []
             try:
                 for no, cells in first_sheet_rows(bytes(content)):
                     rows.append((name, no, cells, "ok", None))
             except Exception as exc:
                 rows.append((name, None, None, "failed", f"{type(exc).__name__}: {exc}"))
-        yield pd.DataFrame(rows, columns=["file_name", "row_no", "cells", "status", "error"])
+            yield pd.DataFrame(rows, columns=["file_name", "row_no", "cells", "status", "error"])
 
 
 def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
