@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.components import saved
 from quarry.llm.subwords import token_counts, tokenizer_path
+from quarry.session import computed_once
 
 _BLOCK = 1024
 
@@ -31,7 +31,7 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     ``truncated_total`` is the number of tokens left when every document is cut at this
     length, and ``quantile`` is the share of documents up to this length.
     """
-    staged = saved(histogram).withColumn("_block", F.floor(F.col("length") / _BLOCK))
+    staged = computed_once(histogram).withColumn("_block", F.floor(F.col("length") / _BLOCK))
     totals = staged.groupBy("_block").agg(
         F.sum("documents").alias("_documents"), F.sum(F.col("length") * F.col("documents")).alias("_tokens"))
     later = Window.orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)

@@ -13,8 +13,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.components import saved
 from quarry.llm.subwords import token_counts, tokenizer_path
+from quarry.session import computed_once
 
 CELLS = 64
 _PARTS = 16
@@ -76,10 +76,10 @@ def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", key
     spot = _spot([*keys, source])
     tokens = token_counts(docs, F.col(text), [name.alias("_source"), F.floor(spot * CELLS).alias("_cell")],
                           tokenizer or tokenizer_path())
-    cells = saved(tokens.groupBy("_source", "_cell").agg(F.sum("n_tokens").alias("tokens")))
+    cells = computed_once(tokens.groupBy("_source", "_cell").agg(F.sum("n_tokens").alias("tokens")))
     sizes = cells.groupBy("_source").agg(F.greatest(F.sum("tokens"), F.lit(1)).alias("size"))
     everything = sizes.agg(F.sum("size")).first()[0] or 1
-    shares = saved(sizes.withColumn("share", F.col("size") / everything))
+    shares = computed_once(sizes.withColumn("share", F.col("size") / everything))
     exponent = find_exponent(shares, target_entropy, most_passes)
     total, fewest = shares.agg(F.sum(F.pow("share", F.lit(exponent))),
                                F.max(F.pow("share", F.lit(1 - exponent)))).first()

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.components import connected_components, saved
+from quarry.llm.components import connected_components
 from quarry.llm.words import Words, mix, small_batches, split_words
+from quarry.session import computed_once
 from quarry.operators.ranking import top_n_per_group
 
 SHINGLE = 5
@@ -105,7 +106,7 @@ def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     def regions(rows: DataFrame, depth: int) -> DataFrame:
         keyed = rows.withColumn("region", F.expr(f"substring(path, 1, {4 * depth})"))
         sizes = keyed.groupBy("tree", "region").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-        return saved(keyed.join(sizes, ["tree", "region"]))
+        return computed_once(keyed.join(sizes, ["tree", "region"]))
 
     def neighbours(rows: DataFrame, *part: Column) -> DataFrame:
         order = Window.partitionBy("tree", "region", *part).orderBy("path", "node")
@@ -128,7 +129,7 @@ def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.union(more)
-    return saved(pairs.distinct()), widest.select("tree", "region", "node")
+    return computed_once(pairs.distinct()), widest.select("tree", "region", "node")
 
 
 def pairs_with_hubs(regions: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
@@ -138,7 +139,7 @@ def pairs_with_hubs(regions: DataFrame, links: DataFrame, groups: DataFrame) ->
     have other copies as neighbours in every tree.  The original has the most links.
     """
     degrees = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").count()
-    known = saved(regions.join(degrees.join(groups, "node"), "node", "left"))
+    known = computed_once(regions.join(degrees.join(groups, "node"), "node", "left"))
     hubs = top_n_per_group(known.filter("component is not null"), ["tree", "region"],
                            [F.desc("count"), F.col("node")], HUBS)
     hubs = hubs.select("tree", "region", F.struct("node", "component").alias("hub"))
@@ -182,21 +183,21 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
     a null ``component_id`` and is kept.
     """
     ids = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    sketches = saved(shingle_sketches(ids, "text", ["doc_id"]))
+    sketches = computed_once(shingle_sketches(ids, "text", ["doc_id"]))
     alone = sketches.filter("set_key is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     rows = sketches.filter("set_key is not null")
     classes = rows.groupBy(F.col("set_key").alias("node")).agg(
         F.min("doc_id").alias("first_id"), F.first("signature").alias("signature"))
     pairs, regions = candidate_pairs(classes)
     wanted = regions.select("node").distinct()
-    holders = saved(top_n_per_group(rows.select("doc_id", F.col("set_key").alias("node")).join(wanted, "node", "left_semi"),
-                                    ["node"], [F.col("doc_id")], 1).select("doc_id", "node"))
-    texts = saved(ids.join(holders, "doc_id").select("node", "text"))
-    links = saved(confirm_links(pairs, texts))
+    holders = computed_once(top_n_per_group(rows.select("doc_id", F.col("set_key").alias("node")).join(wanted, "node", "left_semi"),
+                                            ["node"], [F.col("doc_id")], 1).select("doc_id", "node"))
+    texts = computed_once(ids.join(holders, "doc_id").select("node", "text"))
+    links = computed_once(confirm_links(pairs, texts))
     while True:
         groups = connected_components(links)
-        more = saved(pairs_with_hubs(regions, links, groups).join(pairs, ["a", "b"], "left_anti"))
-        new = saved(confirm_links(more, texts))
+        more = computed_once(pairs_with_hubs(regions, links, groups).join(pairs, ["a", "b"], "left_anti"))
+        new = computed_once(confirm_links(more, texts))
         if new.isEmpty():
             break
         pairs, links = pairs.union(more), links.union(new)

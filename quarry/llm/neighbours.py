@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.components import saved
 from quarry.operators.ranking import top_n_per_group
+from quarry.session import computed_once
 
 TABLES = 4
 WIDTH = 1.5
@@ -144,8 +144,8 @@ def _candidates(classes: DataFrame, queries: DataFrame, hashing: Hashing, n: int
     rows = classes.select("node", "vector").mapInArrow(index, f"table int, bucket bigint, node bigint, vector {kind}")
     probes = queries.select("query_id", "vector").mapInArrow(
         probe, f"table int, bucket bigint, query_id bigint, vector {kind}")
-    parts = saved(rows.groupBy("table", "bucket").count()
-                  .select("table", "bucket", F.ceil(F.col("count") / CROWD).alias("parts")))
+    parts = computed_once(rows.groupBy("table", "bucket").count()
+                          .select("table", "bucket", F.ceil(F.col("count") / CROWD).alias("parts")))
     rows = (rows.join(parts, ["table", "bucket"])
             .select("table", "bucket", F.expr("pmod(xxhash64(node), parts)").alias("part"), "node", "vector"))
     probes = (probes.join(parts.toDF("table", "bucket", "dealt"), ["table", "bucket"])
@@ -186,8 +186,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, vec_id: str = "
     rows = rows.filter(F.size("vector") == usual["n"])
     # of equal vectors, only the smallest ids can be among the nearest
     firsts = top_n_per_group(rows.select("vec_id", "vector").distinct(), ["vector"], [F.col("vec_id")], k + 1)
-    classes = saved(firsts.groupBy("vector").agg(F.min("vec_id").alias("node"), F.collect_list("vec_id").alias("members")))
-    queries = saved(rows.filter("asks").select(F.col("vec_id").alias("query_id"), "vector").distinct())
+    classes = computed_once(firsts.groupBy("vector").agg(F.min("vec_id").alias("node"), F.collect_list("vec_id").alias("members")))
+    queries = computed_once(rows.filter("asks").select(F.col("vec_id").alias("query_id"), "vector").distinct())
     if queries.isEmpty():
         return empty
 
@@ -197,11 +197,11 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, vec_id: str = "
         return top_n_per_group(members, ["query_id"], [F.desc("score"), F.col("vec_id")], k).select(
             "query_id", "rank", "vec_id", "score")
 
-    result = saved(ranked(_candidates(classes, queries, _fit(classes, queries, k), k + 1)))
+    result = computed_once(ranked(_candidates(classes, queries, _fit(classes, queries, k), k + 1)))
     # lone queries may have found too few: they are compared with all vectors, block by block
     others = min(k, classes.select(F.explode("members")).count() - 1)
     full = result.groupBy("query_id").count().filter(F.col("count") >= others)
-    lone = saved(queries.join(full, "query_id", "left_anti"))
+    lone = computed_once(queries.join(full, "query_id", "left_anti"))
     result = result.join(lone, "query_id", "left_anti")
     block = []
     for row in lone.toLocalIterator():

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.components import saved
 from quarry.llm.words import text_bytes
+from quarry.session import computed_once
 
 SYMBOLS = 32
 CONTEXT = 3
@@ -174,8 +174,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFra
     """
     pages = pages.drop("host", "path", "rule", "score", "verdict")
     parts = with_host_and_path(pages, url).withColumn("_ruled", fitting_rule(rules))
-    labelled = saved(parts.filter("_ruled is not null")
-                     .select(F.col(url).alias("url"), (F.col("_ruled.verdict") == "allow").alias("allowed")))
+    labelled = computed_once(parts.filter("_ruled is not null")
+                             .select(F.col(url).alias("url"), (F.col("_ruled.verdict") == "allow").alias("allowed")))
     model = pages.sparkSession.sparkContext.broadcast(fit_url_model(labelled))
 
     @F.pandas_udf("double")
