@@ -11,6 +11,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ _TAGS = re.compile(r"<[!/?a-zA-Z][^>]*>")
 _BLANKS = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r" ?\n\s*")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
+_CHUNK = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
 
 _FIELDS = ["record_type", "record_id", "refers_to", "target_uri", "payload_digest", "block_digest", "content", "record",
            "problem"]
@@ -49,6 +51,54 @@ def _headers(block: bytes) -> tuple[str, dict[str, str]]:
     return first, {name.strip().lower(): value.strip() for name, _, value in fields}
 
 
+def _unchunked(body: bytes) -> bytes:
+    """The data of all chunks.  Some archives store the data alone and keep the header."""
+    parts, at = [], 0
+    while at < len(body):
+        size = _CHUNK.match(body, at)
+        if not size:
+            if parts:
+                raise ValueError("damaged chunked body")
+            return body
+        at = size.end() + int(size[1], 16)
+        if at == size.end():
+            break
+        parts.append(body[size.end():at])
+    return b"".join(parts)
+
+
+def _inflated(body: bytes, kind: int) -> bytes:
+    """All compressed streams of a body; the last may be cut off."""
+    parts = []
+    while body:
+        stream = zlib.decompressobj(kind)
+        parts.append(stream.decompress(body) + stream.flush())
+        body = stream.unused_data
+        if kind == 31 and body[:2] != b"\x1f\x8b":
+            break
+    return b"".join(parts)
+
+
+def _decoded(body: bytes, codings: str) -> bytes:
+    """Undo the codings of an HTTP header, the last one first."""
+    for coding in reversed([c.strip().lower() for c in codings.split(",")]):
+        try:
+            if coding == "chunked":
+                body = _unchunked(body)
+            elif coding in ("gzip", "x-gzip"):
+                body = _inflated(body, 31) if body[:2] == b"\x1f\x8b" else body
+            elif coding == "deflate":
+                try:
+                    body = _inflated(body, 15)
+                except zlib.error:
+                    body = _inflated(body, -15)
+            elif coding not in ("", "identity"):
+                raise ValueError(f"unknown encoding {coding}")
+        except zlib.error:
+            raise ValueError(f"damaged {coding} body") from None
+    return body
+
+
 def _record(kind: str, source: dict[str, str], content_type: str, content: str) -> dict[str, str | None]:
     refers_to = source["warc-record-id"]
     name = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{refers_to} {kind}')}>"
@@ -64,7 +114,10 @@ def _record(kind: str, source: dict[str, str], content_type: str, content: str)
 
 
 def derive(record: bytes | None) -> list[dict[str, str | None]]:
-    """The metadata and conversion records of one response, or one row that names the problem."""
+    """The metadata and conversion records of one response, or one row that names the problem.
+
+    If the body can't be decoded, a row that names the problem takes the place of the conversion.
+    """
     head, found, block = (record or b"").partition(b"\r\n\r\n")
     version, source = _headers(head)
     problem = ("no WARC header" if not found or not version.startswith("WARC/") else
@@ -76,6 +129,12 @@ def derive(record: bytes | None) -> list[dict[str, str | None]]:
     block = block[:int(length)] if length.isdigit() else block
     http, _, body = block.partition(b"\r\n\r\n")
     status, fields = _headers(http)
+    payload, problem = body, None
+    try:
+        payload = _decoded(body, fields.get("transfer-encoding", ""))
+        body = _decoded(payload, fields.get("content-encoding", ""))
+    except ValueError as error:
+        body, problem = b"", str(error)
     charset = _CHARSET.search(fields.get("content-type", ""))
     try:
         page = body.decode(charset[1] if charset else "utf-8", "replace")
@@ -83,11 +142,12 @@ def derive(record: bytes | None) -> list[dict[str, str | None]]:
         page = body.decode("utf-8", "replace")
     title = _TITLE.search(page)
     described = {"source-status": status, **{f"source-{k}": v for k, v in fields.items()},
-                 "source-payload-digest": source.get("warc-payload-digest") or digest(body),
+                 "source-payload-digest": source.get("warc-payload-digest") or digest(payload),
                  "source-block-digest": source.get("warc-block-digest") or digest(block),
                  "title": " ".join(html.unescape(title[1]).split()) if title else ""}
     metadata = "".join(f"{k}: {v}\r\n" for k, v in described.items())
     return [_record("metadata", source, "application/warc-fields", metadata),
+            dict.fromkeys(_FIELDS) | {"refers_to": source["warc-record-id"], "problem": problem} if problem else
             _record("conversion", source, "text/plain; charset=utf-8", readable_text(page))]
 
 
@@ -96,7 +156,8 @@ def derived_records(responses: DataFrame, record: str = "record", keep: tuple[st
 
     ``record`` of the input is a whole WARC record as bytes, that of the result the new
     record as text.  Null, empty and malformed records, and other kinds than responses,
-    give one row with a ``problem`` and nulls.  Repeated responses give repeated records
+    give one row with a ``problem`` and nulls.  Chunked, gzip and deflate bodies are decoded;
+    for other encodings and damaged bodies, the second row has a ``problem``.  Repeated responses give repeated records
     with equal ids.
     """
     source = responses.select(*keep, F.col(record).cast("binary").alias("_response"))

@@ -1,6 +1,8 @@
 """Toxicity, URLs, vectors and web archive records. All rows here are made up for the tests."""
 
+import gzip
 import random
+import zlib
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -141,6 +143,31 @@ def test_derived_records_refer_to_their_response():
     assert metadata["record_id"] != conversion["record_id"] and derive(RESPONSE) == [metadata, conversion]
 
 
+def encoded_response(headers, body):
+    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n" + headers + b"\r\n\r\n" + body
+    return (b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\nContent-Length: %d\r\n\r\n" % len(block)
+            + block + b"\r\n\r\n")
+
+
+def test_encoded_bodies_are_decoded_or_named():
+    chunked = lambda data: b"".join(b"%x;a=b\r\n%s\r\n" % (len(data[i:i + 50]), data[i:i + 50]) for i in range(0, len(data), 50)) + b"0\r\n\r\n"
+    raw = zlib.compressobj(wbits=-15)
+    for headers, body in [
+            (b"Transfer-Encoding: chunked", chunked(BODY)), (b"Transfer-Encoding: chunked", BODY),
+            (b"Content-Encoding: gzip", gzip.compress(BODY)), (b"Content-Encoding: gzip", BODY),
+            (b"Content-Encoding: deflate", zlib.compress(BODY)), (b"Content-Encoding: deflate", raw.compress(BODY) + raw.flush()),
+            (b"Content-Encoding: GZIP\r\nTransfer-Encoding: chunked", chunked(gzip.compress(BODY))),
+            (b"Transfer-Encoding: gzip, chunked", chunked(gzip.compress(BODY)))]:
+        metadata, conversion = derive(encoded_response(headers, body))
+        assert conversion["content"] == "A & B\nOne two\nthree" and "title: A & B" in metadata["content"], headers
+    # bodies that are damaged on purpose
+    for headers, body, problem in [(b"Content-Encoding: br", b"\x0b\x02", "unknown encoding br"),
+                                   (b"Content-Encoding: gzip", b"\x1f\x8bjunk", "damaged gzip body"),
+                                   (b"Transfer-Encoding: chunked", b"2\r\nabcdef", "damaged chunked body")]:
+        metadata, conversion = derive(encoded_response(headers, body))
+        assert metadata["problem"] is None and conversion["problem"] == problem and conversion["record"] is None
+
+
 def test_broken_records_are_named_and_files_hold_the_rest(spark, tmp_path):
     rows = [(1, RESPONSE), (2, None), (3, b""), (4, b"junk"), (5, RESPONSE.replace(b"response", b"request"))]
     found = derived_records(spark.createDataFrame(rows, "id int, record binary"), keep=("id",))
