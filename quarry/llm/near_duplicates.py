@@ -6,6 +6,10 @@ signature, cut into several trees.  In each tree, classes are sorted by their pa
 signature, and neighbours in a region with a common prefix are candidates.  Regions with
 many members are cut at a longer prefix.  Candidate pairs are then compared on their full
 shingle sets, and links form groups.
+
+In crowded regions, near copies can have other texts between them in every tree.  The texts
+there are also joined on their rarest shingles, which finds every link between two groups:
+sets as similar as wanted always share one of these.
 """
 
 from __future__ import annotations
@@ -29,7 +33,9 @@ DEPTH = 6
 SHARED = 3
 CROWD = 20_000
 REACH = 2
-HUBS = 10
+SLOTS = 1 << 19      # counters for the frequencies of shingles
+PART = 2000          # holders of a shingle that one part of the join compares with all others
+_BITS = [f"bits{k}" for k in range(8)]
 
 _rng = np.random.default_rng(5)
 _FLIPS = _rng.integers(0, 1 << 32, TREES * DEPTH, dtype=np.uint32)
@@ -91,7 +97,7 @@ def shingle_sketches(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
 
 def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct pairs ``a`` < ``b`` of ``node`` that are neighbours in some tree, and the
-    regions (``tree``, ``region``, ``node``) with more than one member.
+    regions (``tree``, ``region``, ``node``, ``members``) with more than one member.
 
     ``classes`` has ``node`` and ``signature``.  Within a region (a common prefix of
     ``SHARED`` values) each node meets the next ``REACH`` nodes in sorted order.  A
@@ -129,23 +135,100 @@ def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.union(more)
-    return computed_once(pairs.distinct()), widest.select("tree", "region", "node")
+    return computed_once(pairs.distinct()), widest.select("tree", "region", "node", "members")
 
 
-def pairs_with_hubs(regions: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of each region's best linked members with the members outside their group.
+def _frequent_shingles(texts: DataFrame) -> np.ndarray:
+    """How many texts hold the shingles of each slot, at least 1."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int32)
+        for whole in batches:
+            for batch in small_batches(iter([whole]), "text"):
+                runs, first = shingles(split_words(batch.column("text")))
+                for a, b in zip(first, first[1:]):
+                    np.add.at(counts, (np.unique(runs[a:b]) % np.uint64(SLOTS)).astype(np.int64), 1)
+        used = np.flatnonzero(counts)
+        for at in range(0, len(used), 1 << 16):
+            part = used[at:at + (1 << 16)]
+            yield pa.record_batch({"slot": part, "n": counts[part].astype(np.int64)})
+
+    found = (texts.select("text").mapInArrow(run, "slot bigint, n bigint")
+             .groupBy("slot").agg(F.sum("n").alias("n")).filter("n > 1").toArrow())
+    counts = np.ones(SLOTS, np.int32)
+    counts[found.column("slot").to_numpy()] = found.column("n").to_numpy()
+    return counts
+
+
+def rare_shingles(texts: DataFrame) -> DataFrame:
+    """The rarest quarter, plus one, of each text's shingles, without those no other text has.
+
+    Two sets that reach the similarity share at least one of them, because all texts order
+    their shingles alike.  ``texts`` has ``node``, ``component``, ``family`` and ``text``.
+    Instead of the text, the result has ``shingle``, the set size ``n`` and ``rest``, the
+    number of shingles from this one on.  The columns ``bits`` tell for 512 slots whether an
+    odd number of the set's shingles falls there: two sets differ in at least as many
+    shingles as in these bits.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(_frequent_shingles(texts))
 
-    In a large family of edited copies, a copy may be similar to the original only, and
-    have other copies as neighbours in every tree.  The original has the most links.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in small_batches(iter([whole]), "text"):
+                runs, first = shingles(split_words(batch.column("text")))
+                rare, at, sizes, rest = [], [], [], []
+                bits = np.zeros((batch.num_rows, len(_BITS)), np.int64)
+                for i, node in enumerate(batch.column("node").to_pylist()):
+                    own = np.unique(runs[first[i]:first[i + 1]])
+                    if _set_key(own) != node:  # an id that was given twice brought another text
+                        continue
+                    n = len(own)
+                    counts = shared.value[(own % np.uint64(SLOTS)).astype(np.int64)]
+                    order = np.argsort(counts, kind="stable")[:n - -(-SIMILARITY_PERCENT * n // 100) + 1]
+                    places = np.flatnonzero(counts[order] > 1)
+                    odd = np.bincount((own >> np.uint64(32)).astype(np.int64) % (64 * len(_BITS)), minlength=64 * len(_BITS)) & 1
+                    bits[i] = np.packbits(odd.astype(bool)).view(np.int64)
+                    rare.append(own[order[places]])
+                    at.append(np.full(len(places), i))
+                    sizes.append(np.full(len(places), n))
+                    rest.append(n - places)
+                if rare:
+                    rows = np.concatenate(at).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [*(batch.column(c).take(pa.array(rows)) for c in ("node", "component", "family")),
+                         *(pa.array(np.concatenate(x).astype(np.int64)) for x in (rare, sizes, rest)),
+                         *(pa.array(bits[rows, k]) for k in range(len(_BITS)))],
+                        names=["node", "component", "family", "shingle", "n", "rest", *_BITS])
+
+    return texts.select("node", "component", "family", "text").mapInArrow(
+        run, ", ".join(["node binary, component binary, family bigint, shingle bigint, n bigint, rest bigint", *(f"{b} bigint" for b in _BITS)]))
+
+
+def pairs_between_groups(regions: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs of different groups in crowded regions that can reach the similarity.
+
+    The holders of a shingle outside its largest group meet all its holders, so a group
+    that is already linked costs nothing, however large.
     """
-    degrees = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").count()
-    known = computed_once(regions.join(degrees.join(groups, "node"), "node", "left"))
-    hubs = top_n_per_group(known.filter("component is not null"), ["tree", "region"],
-                           [F.desc("count"), F.col("node")], HUBS)
-    hubs = hubs.select("tree", "region", F.struct("node", "component").alias("hub"))
-    return (known.join(hubs, ["tree", "region"])
-            .filter("node != hub.node and not component <=> hub.component")
-            .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct())
+    crowded = regions.filter(F.col("members") > REACH + 1).select("node").distinct()
+    named = computed_once(crowded.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component")))
+    families = named.groupBy("component").agg(F.count(F.lit(1)).alias("family"))
+    rare = computed_once(rare_shingles(computed_once(texts.join(named.join(families, "component"), "node"))))
+    mixed = (rare.groupBy("shingle").agg(F.max(F.struct("family", "component")).alias("largest"), F.count(F.lit(1)).alias("holders"),
+                                         F.min("component").alias("least"), F.max("component").alias("most"))
+             .filter("least != most")
+             .select("shingle", F.col("largest.component").alias("largest"), F.ceil(F.col("holders") / PART).alias("parts")))
+    holders = computed_once(rare.join(mixed, "shingle"))
+    holder = ["node", "component", "n", "rest", *_BITS]
+    a = (holders.filter("component != largest")
+         .select("shingle", F.expr("pmod(xxhash64(node), parts)").alias("part"), F.struct(*holder).alias("a")))
+    b = holders.select("shingle", F.expr("explode(sequence(0L, parts - 1))").alias("part"),
+                       F.struct(*holder).alias("b"))
+    # the sets share at most what lies from their first common shingle on, and differ in as many as their bits do
+    differing = " + ".join(f"bit_count(a.{k} ^ b.{k})" for k in _BITS)
+    possible = (f"{100 + SIMILARITY_PERCENT} * least(a.rest, b.rest) >= {SIMILARITY_PERCENT} * (a.n + b.n) and "
+                f"{100 + SIMILARITY_PERCENT} * ({differing}) <= {100 - SIMILARITY_PERCENT} * (a.n + b.n)")
+    return (a.join(b, ["shingle", "part"]).filter("a.component != b.component").filter(possible)
+            .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct())
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,13 +277,10 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
                                             ["node"], [F.col("doc_id")], 1).select("doc_id", "node"))
     texts = computed_once(ids.join(holders, "doc_id").select("node", "text"))
     links = computed_once(confirm_links(pairs, texts))
-    while True:
-        groups = connected_components(links)
-        more = computed_once(pairs_with_hubs(regions, links, groups).join(pairs, ["a", "b"], "left_anti"))
-        new = computed_once(confirm_links(more, texts))
-        if new.isEmpty():
-            break
-        pairs, links = pairs.union(more), links.union(new)
+    groups = connected_components(links)
+    new = computed_once(confirm_links(pairs_between_groups(regions, groups, texts), texts))
+    if not new.isEmpty():
+        groups = connected_components(links.union(new))
     smallest = (classes.select("node", "first_id").join(groups, "node", "left")
                 .select("node", "first_id", F.coalesce("component", "node").alias("component")))
     firsts = smallest.groupBy("component").agg(F.min("first_id").alias("component_id"))
