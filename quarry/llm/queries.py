@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.exact_copies import copy_groups
 from quarry.llm.language_model import score_texts
 from quarry.llm.lengths import context_limits, length_histogram
 from quarry.llm.mixing import mix_sources
@@ -15,6 +16,7 @@ from quarry.llm.near_duplicates import near_duplicate_groups
 from quarry.llm.neighbours import nearest_neighbours
 from quarry.llm.packing import pack_documents
 from quarry.llm.repetition import judge_repetition
+from quarry.llm.token_alignment import token_alignment
 from quarry.llm.toxicity import fit_examples, score_toxicity
 from quarry.llm.url_filter import judge_urls, parse_rules
 from quarry.sources.tables import read_table
@@ -87,3 +89,13 @@ def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log probability of every document, with every tenth left out of training."""
     scored = score_texts(read_table(spark, base_dir, "documents"), _fold(10) != 0)
     return scored.withColumn("held_out", F.coalesce(_fold(10) == 0, F.lit(False)))
+
+
+def aligned_tokenizers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    return token_alignment(read_table(spark, base_dir, "documents"))
+
+
+def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which document of each group of equal texts stays, for every document."""
+    return copy_groups(read_table(spark, base_dir, "documents"))
