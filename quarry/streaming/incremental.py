@@ -17,6 +17,8 @@ from quarry.functions import json as J
 from quarry.functions.text import strip
 from quarry.operators.catalog import CRAWL_ORDER, first_per_key
 
+ID_PARTS = 256  # parts of the product table
+
 
 def _source(spark: SparkSession, source_dir: str, schema: StructType, glob: str | None,
             max_files_per_trigger: int | None) -> DataFrame:
@@ -68,19 +70,26 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 def dedupe_batch(batch: DataFrame, target_dir: str) -> None:
     """Append each product's first row in crawl order, if it comes before those in the target.
 
-    Replaying a batch after a failure appends nothing twice.  A row that lands late
-    but was crawled earlier is appended too; readers take the first row of each id.
+    The target is partitioned by a hash of the id, and only the parts that hold ids of this
+    batch are read.  Replaying a batch after a failure appends nothing twice.  A row that
+    lands late but was crawled earlier is appended too; readers take the first row of each id.
     """
-    spark = batch.sparkSession
     keyed = batch.withColumn("product_id", product_id()).filter(F.col("product_id").isNotNull())
     firsts = first_per_key(keyed, "product_id", CRAWL_ORDER).select(
-        "product_id", *dict.fromkeys([*CRAWL_ORDER, "keyword", "retrieved_at", "payload"]))
-    existing = _read_or_none(spark, target_dir)
-    if existing is not None:
-        seen = existing.groupBy("product_id").agg(F.min(F.struct(*CRAWL_ORDER)).alias("_seen"))
-        firsts = (firsts.join(seen, "product_id", "left")
-                  .filter(F.col("_seen").isNull() | (F.struct(*CRAWL_ORDER) < F.col("_seen"))).drop("_seen"))
-    firsts.write.mode("append").parquet(target_dir)
+        "product_id", *dict.fromkeys([*CRAWL_ORDER, "keyword", "retrieved_at", "payload"]),
+        F.pmod(F.xxhash64("product_id"), F.lit(ID_PARTS)).cast("int").alias("id_part")).persist()
+    try:
+        existing = _read_or_none(batch.sparkSession, target_dir)
+        new = firsts
+        if existing is not None:
+            touched = [row[0] for row in firsts.select("id_part").distinct().collect()]
+            seen = (existing.filter(F.col("id_part").isin(touched))
+                    .groupBy("product_id").agg(F.min(F.struct(*CRAWL_ORDER)).alias("_seen")))
+            new = (firsts.join(seen, "product_id", "left")
+                   .filter(F.col("_seen").isNull() | (F.struct(*CRAWL_ORDER) < F.col("_seen"))).drop("_seen"))
+        new.repartition("id_part").write.mode("append").partitionBy("id_part").parquet(target_dir)
+    finally:
+        firsts.unpersist()
 
 
 def stream_dedupe(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str,

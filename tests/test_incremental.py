@@ -67,6 +67,32 @@ def test_stream_dedupe_matches_batch_first_rows(spark, sf001, scratch):
     assert rows_of(out) == rows_of(want)
 
 
+def test_stream_dedupe_reads_only_the_parts_with_ids_of_the_batch(spark, scratch):
+    import datetime as dt
+    import glob
+    schema = "payload string, keyword string, keyword_no int, page int, pos int, retrieved_at timestamp"
+
+    def batch(ids, hour):
+        rows = [(f'{{"sku": "{i}"}}', "k", 1, 1, 1, dt.datetime(2024, 1, 1, hour)) for i in ids]
+        return spark.createDataFrame(rows, schema)
+
+    target = os.path.join(scratch, "target")
+    incremental.dedupe_batch(batch(range(400), 5), target)
+    part = spark.read.parquet(target).filter("product_id = '7'").first()["id_part"]
+    for path in glob.glob(f"{target}/id_part=*/*.parquet"):
+        if f"id_part={part}/" not in path:
+            with open(path, "r+b") as file:  # made-up damage: reading this part would fail
+                file.seek(4)
+                file.write(b"damaged!" * 20)
+    with pytest.raises(Exception):
+        spark.read.parquet(target).select("payload").collect()
+    incremental.dedupe_batch(batch([7], 6), target)
+    kept = spark.read.schema(spark.read.parquet(f"{target}/id_part={part}").schema).parquet(f"{target}/id_part={part}")
+    assert kept.filter("product_id = '7'").count() == 1
+    incremental.dedupe_batch(batch([7], 4), target)
+    assert spark.read.parquet(f"{target}/id_part={part}").filter("product_id = '7'").count() == 2
+
+
 def test_book_index_only_gains_ids(spark, sf001, scratch):
     target = os.path.join(scratch, "books")
     first = books.update_book_index(spark, sf001, target)

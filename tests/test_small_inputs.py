@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -25,6 +26,17 @@ def test_asset_match_prefers_exact_stem(spark):
                    "specs/none_beats.yaml": ("none", None)}
 
 
+def test_asset_match_finds_the_first_name_that_contains_the_base(spark):
+    rng = random.Random(6)
+    stems = ["".join(rng.choice("aAb_") for _ in range(rng.randrange(12))) for _ in range(150)]
+    df = listing(spark, [f"audio/{s}.wav" for s in stems[:70]] + [f"specs/{s}_tempo.yaml" for s in stems[60:]])
+    names = sorted({f"{s}.wav" for s in stems[:70]})
+    for row in assets.asset_match(df).collect():
+        holding = [n for n in names if row.base.lower() in n.lower()]
+        exact = f"{row.base}.wav"
+        assert row.wav == (exact if exact in names else holding[0] if holding else None), row
+
+
 def test_pending_manifest_and_counts(spark):
     df = listing(spark, ["midi/a.mid", "midi/b.mid", "audio/a.wav", "audio/B.wav", "specs/a_energy.csv",
                          "manifests/x.manifest.json", "misc/readme.txt"])

@@ -10,17 +10,19 @@ from quarry.sinks.tables import write_documents, write_table
 from quarry.sources.texts import term_lines, term_lists, text_documents
 
 
-def test_text_documents_whole_files(spark, scratch):
+def test_text_documents_reads_hidden_names_at_any_depth(spark, scratch):
     folder = os.path.join(scratch, "docs")
-    os.makedirs(os.path.join(folder, "sub"))
-    with open(os.path.join(folder, "a.txt"), "w", newline="") as fh:
-        fh.write("  first line\r\nsecond line\r\n\n")
-    with open(os.path.join(folder, "sub", "b.txt"), "w") as fh:
-        fh.write("only line")
-    with open(os.path.join(folder, "skip.csv"), "w") as fh:
-        fh.write("x")
-    got = sorted(tuple(r) for r in text_documents(spark, folder).collect())
-    assert got == [("a.txt", "first line\nsecond line"), ("b.txt", "only line")]
+    texts = {"a/a.txt": "  first line\r\nsecond line\r\n\n", "a/_b.txt": "only\tline", "a/sub/.c.txt": "\u00a0 x ",
+             "a/é ü/_d/e.txt": "", "a/skip.csv": "x", "a/UP.TXT": "x", "a_drafts/f.txt": "other"}
+    for path, text in texts.items():
+        os.makedirs(os.path.dirname(os.path.join(folder, path)), exist_ok=True)
+        with open(os.path.join(folder, path), "wb") as fh:
+            fh.write(text.encode())
+    want = {"a/a.txt": "first line\nsecond line", "a/_b.txt": "only\tline", "a/sub/.c.txt": "x", "a/é ü/_d/e.txt": ""}
+    assert {r.path: r.text for r in text_documents(spark, folder, "a").collect()} == want
+    assert {r.path for r in text_documents(spark, folder).collect()} == {*want, "a_drafts/f.txt"}
+    assert [r.path for r in text_documents(spark, folder, pattern="*.TXT").collect()] == ["a/UP.TXT"]
+    assert text_documents(spark, folder, "missing").collect() == []
 
 
 def test_term_lists_plain_and_taxonomy(spark, scratch):
