@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import json as J
+from quarry.functions.numbers import parse_number
 from quarry.functions.text import slugify, strip
 from quarry.operators.ranking import top_n_per_group
 
@@ -180,6 +181,56 @@ def dedupe_fingerprint(df: DataFrame) -> DataFrame:
     return first_per_key(keyed, "canonical_id").select("canonical_id", "keyword", "retrieved_at", "payload")
 
 
+def price_history(pages: DataFrame) -> DataFrame:
+    """Periods of constant price per ``source`` and ``product_id``.
+
+    ``valid_from`` is the first time a price was seen after another one, ``valid_to`` that of
+    the next period, null for the current one.  The source is ``supplier`` for payloads with a
+    ``sku``, else ``listing`` for those with a ``pid``.  Of several prices seen at one time the
+    lowest counts.  Rows without id or numeric price are left out.
+
+    Unchanged prices are dropped within each month before a product's months meet, so that a
+    product seen very often is spread over tasks.
+    """
+    staged = J.with_key_texts(pages, ["sku", "pid", "price", "sellPrice"])
+    supplier, listing = J.staged_has_key("sku"), J.staged_has_key("pid")
+
+    def either(first: str, second: str) -> Column:
+        return F.when(supplier, J.staged_text(first)).when(listing, J.staged_text(second))
+
+    seen = staged.select(F.when(supplier, "supplier").when(listing, "listing").alias("source"),
+                         either("sku", "pid").alias("product_id"), F.col("retrieved_at").alias("valid_from"),
+                         parse_number(either("price", "sellPrice")).alias("price"))
+    seen = (seen.filter((F.col("product_id") != "") & F.col("price").isNotNull())
+            .groupBy("source", "product_id", "valid_from").agg(F.min("price").alias("price")))
+    product = ["source", "product_id"]
+    for group in ([*product, F.trunc("valid_from", "month")], product):
+        before = F.lag("price").over(Window.partitionBy(*group).orderBy("valid_from"))
+        seen = seen.withColumn("_before", before).filter(~F.col("price").eqNullSafe(F.col("_before"))).drop("_before")
+    until = F.lead("valid_from").over(Window.partitionBy(*product).orderBy("valid_from"))
+    return seen.select(*product, "valid_from", until.alias("valid_to"), "price")
+
+
+def category_counts(terms: DataFrame, products: DataFrame) -> DataFrame:
+    """``category``, ``depth`` and ``n_products`` for every branch of a category tree.
+
+    ``terms`` has the ``category`` path of each search ``term``, with ``>`` between segments;
+    ``products`` the ``keyword`` and ``product_id`` of what was found.  A branch counts the
+    distinct products found by the terms of its own path and of all paths below it.
+    """
+    segments = F.filter(F.transform(F.split("category", ">"), strip), lambda s: s != "")
+    paths = terms.select("term", segments.alias("path")).filter(F.size("path") > 0).distinct()
+    branches = paths.select("term", F.explode(F.transform(
+        F.sequence(F.lit(1), F.size("path")), lambda n: F.struct(
+            F.array_join(F.slice("path", 1, n), " > ").alias("category"), n.alias("depth")))).alias("b")).select("term", "b.*")
+    branches = branches.distinct()
+    found = products.filter(F.col("product_id").isNotNull()).select("keyword", "product_id").distinct()
+    counts = (branches.join(found, branches["term"] == found["keyword"]).select("category", "product_id").distinct()
+              .groupBy("category").agg(F.count(F.lit(1)).alias("n_products")))
+    return (branches.select("category", "depth").distinct().join(counts, "category", "left")
+            .select("category", "depth", F.coalesce("n_products", F.lit(0)).alias("n_products")))
+
+
 def merge_catalogs(inputs: list[tuple[str, DataFrame, str]]) -> DataFrame:
     """Union catalogs and keep the first row per ``(source, raw_id or id)``.
 

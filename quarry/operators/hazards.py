@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions import json as J
 from quarry.functions.numbers import parse_number
 from quarry.functions.text import strip
+from quarry.operators.spatial import points_in_areas
 from quarry.sinks.geojson import feature_json
 
 ALERT_FIELDS = ["event", "severity", "urgency", "certainty", "status", "sent", "effective", "expires",
@@ -17,26 +18,26 @@ SEARCH_FIELDS = ["event", "headline", "areaDesc"]
 FORMAT_FIELD = r"^\d+[A-Za-z]$"
 
 
-def flatten_alerts(pages: DataFrame, keep_raw: bool = False) -> DataFrame:
+def flatten_alerts(pages: DataFrame, keep_raw: bool = False, keep_payload: bool = False) -> DataFrame:
     """One row per alert: every feature of a FeatureCollection (numbered
     from 1), a lone Feature (1), or an already flat record (0).
 
     ``id`` is ``properties.id`` unless null or empty, else the feature id;
     ``geometry`` is the geometry as JSON text.  With ``keep_raw`` the
-    feature's own JSON is kept as ``_raw``.
+    feature's own JSON is kept as ``_raw``, with ``keep_payload`` the page's as ``payload``.
     """
     # Parse once per page and fix the page kind before exploding, so that no
     # expression above the explode goes back to the page text.
-    parsed = pages.select("location", "slice_start", "page_no", J.parse(F.col("payload")).alias("_v"))
+    own = ["location", "slice_start", "page_no", *(["payload"] if keep_payload else [])]
+    parsed = pages.select(*own, J.parse(F.col("payload")).alias("_v"))
     v = F.col("_v")
     kind = J.string_field(v, "$.type")
     feats = F.when(kind == "FeatureCollection", F.coalesce(J.elements(v, "$.features"), F.array().cast("array<variant>"))) \
         .when(v.isNotNull(), F.array(v))
     offset = F.when(kind.isin("FeatureCollection", "Feature"), 1).otherwise(0)
-    staged = parsed.select("location", "slice_start", "page_no", offset.alias("_off"), kind.alias("_kind"),
+    staged = parsed.select(*own, offset.alias("_off"), kind.alias("_kind"),
                            feats.alias("_feats"))
-    rows = staged.select("location", "slice_start", "page_no", "_off", "_kind",
-                         F.posexplode("_feats").alias("_pos", "f"))
+    rows = staged.select(*own, "_off", "_kind", F.posexplode("_feats").alias("_pos", "f"))
     f = F.col("f")
     is_feature = F.col("_kind").isin("FeatureCollection", "Feature")
     props = F.when(is_feature, J.field(f, "$.properties")).otherwise(f)
@@ -52,7 +53,7 @@ def flatten_alerts(pages: DataFrame, keep_raw: bool = False) -> DataFrame:
     cols.append(geom_text.alias("geometry"))
     if keep_raw:
         cols.append(F.when(is_feature, F.to_json(f)).alias("_raw"))
-    return rows.select("location", "slice_start", "page_no", *cols)
+    return rows.select(*own, *cols)
 
 
 def keyword_filter(alerts: DataFrame, pattern: str | None = "flood") -> DataFrame:
@@ -69,6 +70,16 @@ def keywords_pattern(keywords: list[str]) -> str:
     return "|".join(keywords)
 
 
+def gauges_under_alerts(alerts: DataFrame, sites: DataFrame) -> DataFrame:
+    """``site_no``, ``alert_id`` and the alert's ``events`` for every gauge inside an alert's area.
+
+    Alerts without id count as one with a null id.  Repeated alerts and gauges add nothing.
+    """
+    areas = alerts.select(F.nullif("id", F.lit("")).alias("alert_id"), "event", "geometry").distinct()
+    inside = points_in_areas(sites.select("site_no", "lon", "lat").distinct(), areas)
+    return inside.groupBy("site_no", "alert_id").agg(F.array_sort(F.collect_set("event")).alias("events"))
+
+
 def alert_features(alerts: DataFrame) -> DataFrame:
     """The GeoJSON Feature text of every alert: the raw feature when there is
     one, else a Feature built from the flat fields."""

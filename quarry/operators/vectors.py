@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer, StandardScaler, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,48 @@ def hashed_embeddings(df: DataFrame, text_col: str = "text", dims: int = 256, id
     return out.select(id_col, F.when(has_tokens, arr).alias("embedding"))
 
 
+def _rarest_count(tokens: DataFrame, most_words: int) -> int:
+    """The smallest power of two that at most ``most_words`` words reach with their counts."""
+    counts = tokens.select(F.explode("_tokens").alias("word")).groupBy("word").count()
+    sizes = counts.groupBy(F.length(F.bin("count")).alias("bits")).agg(F.count(F.lit(1)).alias("words"))
+    total, least = 0, 1 << 30
+    for row in sizes.orderBy(F.desc("bits")).collect():
+        total += row["words"]
+        if total > most_words:
+            break
+        least = 1 << (row["bits"] - 1)
+    return least
+
+
+def trained_embeddings(df: DataFrame, text_col: str = "text", dims: int = 64, id_col: str = "doc_id",
+                       most_words: int = 200_000, rounds: int = 5) -> DataFrame:
+    """A unit-length embedding per text from word vectors trained on these texts.
+
+    Words that occur in the same surroundings get similar vectors (MLlib ``Word2Vec``), so
+    texts on one subject are close even without a common word.  A text is the mean of its
+    words, less the mean of all texts.  Only the ``most_words`` most frequent words at most
+    have vectors, which bounds the model; a text with none of them gets its hashed word
+    counts instead, and one without words a null embedding.
+    """
+    tokenizer = RegexTokenizer(inputCol="_t", outputCol="_tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
+    tokens = tokenizer.transform(df.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("_t")))
+    known = tokens.filter(F.size("_tokens") > 0)
+    hashed = Pipeline(stages=[HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=dims),
+                              Normalizer(inputCol="_tf", outputCol="_hashed", p=2.0)]).fit(tokens).transform(tokens)
+    plain = vector_to_array("_hashed", "float32")
+    if known.isEmpty():
+        return hashed.select(id_col, F.when(F.size("_tokens") > 0, plain).alias("embedding"))
+    words = Word2Vec(inputCol="_tokens", outputCol="_mean", vectorSize=dims, seed=1, maxIter=rounds,
+                     minCount=_rarest_count(tokens, most_words),
+                     numPartitions=max(1, min(known.count() // 1000, df.sparkSession.sparkContext.defaultParallelism)))
+    encoder = Pipeline(stages=[words, StandardScaler(inputCol="_mean", outputCol="_centred", withMean=True, withStd=False),
+                               Normalizer(inputCol="_centred", outputCol="_unit", p=2.0)]).fit(known)
+    found = encoder.transform(hashed)
+    trained = F.exists(vector_to_array("_mean"), lambda x: x != 0) & F.exists(vector_to_array("_unit"), lambda x: x != 0)
+    return found.select(id_col, F.when(trained, vector_to_array("_unit", "float32"))
+                        .when(F.size("_tokens") > 0, plain).alias("embedding"))
+
+
 def embed_with(df: DataFrame, encoder_udf, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """Embeddings from a caller-supplied batch encoder (for example a
     ``predict_batch_udf`` around a sentence-embedding model)."""

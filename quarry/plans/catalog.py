@@ -11,8 +11,9 @@ from quarry.functions import json as J
 from quarry.operators import catalog as ops
 from quarry.session import work_path
 from quarry.sinks import files
-from quarry.sources import fetch
+from quarry.sources import fetch, texts
 from quarry.sources.tables import read_table
+from quarry.streaming.incremental import product_id
 
 
 def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,6 +98,17 @@ def detail_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.detail_lookup(firsts, details)
 
 
+def product_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods of constant price of every product."""
+    return ops.price_history(_pages(spark, base_dir))
+
+
+def category_tree_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products found under every branch of the category taxonomy."""
+    terms = texts.listed_terms(read_table(spark, base_dir, "term_files")).filter(F.col("category").isNotNull())
+    return ops.category_counts(terms, _pages(spark, base_dir).select("keyword", product_id().alias("product_id")))
+
+
 def write_storefront_catalog(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Landed results -> canonical products without repeats -> canonical Parquet
     (nested fields flattened to dotted columns) and JSONL, and the storefront

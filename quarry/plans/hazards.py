@@ -32,6 +32,11 @@ def gauge_point_export(spark: SparkSession, base_dir: str,
     return sites.select("file_name", "line_no", "site_no", "station_nm", "lon", "lat")
 
 
+def gauges_under_alerts(spark: SparkSession, base_dir: str, keywords: str = "flood") -> DataFrame:
+    """The gauges that lie inside the areas of matching alerts."""
+    return ops.gauges_under_alerts(alert_geojson_export(spark, base_dir, keywords), gauge_point_export(spark, base_dir))
+
+
 def write_gauge_points(spark: SparkSession, base_dir: str, out_path: str,
                        bbox: tuple[float, float, float, float] | None = None, shards: int | None = None) -> None:
     """Write the gauge sites as a FeatureCollection of points."""

@@ -29,3 +29,11 @@ def catalog_stream_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
     state = _state(spark, "catalog_stream_dedupe", base_dir)
     return incremental.stream_dedupe(spark, base_dir, f"{state}/table", f"{state}/checkpoint", schema,
                                      glob="catalog_pages.parquet")
+
+
+def alert_current_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge newly landed feed pages into the durable alert table; returns each alert's newest version."""
+    schema = spark.read.parquet(f"{base_dir}/alert_pages.parquet").schema
+    state = _state(spark, "alert_current_table", base_dir)
+    return incremental.current_alerts(spark, base_dir, f"{state}/table", f"{state}/checkpoint", f"{state}/without_id",
+                                      schema, glob="alert_pages.parquet")

@@ -40,9 +40,9 @@ def flatten_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.flatten_events(narrative_document_build(spark, base_dir))
 
 
-def embed_text(spark: SparkSession, base_dir: str, dims: int = 256) -> DataFrame:
-    """A unit-length embedding per narrative."""
-    return vectors.hashed_embeddings(read_table(spark, base_dir, "narratives"), "text", dims)
+def embed_text(spark: SparkSession, base_dir: str, dims: int = 64) -> DataFrame:
+    """A unit-length embedding per narrative, close for narratives on the same subject."""
+    return vectors.trained_embeddings(read_table(spark, base_dir, "narratives"), "text", dims)
 
 
 def max_similarity(spark: SparkSession, base_dir: str, query_ids: tuple[int, ...] = (0, 1, 2)) -> DataFrame:
