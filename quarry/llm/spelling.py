@@ -104,6 +104,8 @@ def near_words(words: DataFrame) -> DataFrame:
     Columns ``word``, ``near`` and ``near_n``.  Words must be distinct and have at least two
     letters.  A task holds one block at a time: words that share half of their letters.
     """
+    # a fixed number, because small rows take long here and would otherwise be merged into few tasks
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     half = F.floor(F.length("word") / 2).cast("int")
     lower = F.floor((F.length("word") - 1) / 2).cast("int")
     # a word also meets those that are one letter shorter
@@ -112,7 +114,7 @@ def near_words(words: DataFrame) -> DataFrame:
                     F.struct(F.lit(True).alias("back"), F.reverse("word").alias("letters")))
     rows = (blocks.filter("known > 0").select("n", "known", F.explode(sides).alias("side"))
             .select("side.back", F.expr("left(side.letters, known)").alias("start"), "side.letters", "n")
-            .repartition("back", "start").sortWithinPartitions("back", "start", "letters"))
+            .repartition(tasks, "back", "start").sortWithinPartitions("back", "start", "letters"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple[str, str, int]] = []

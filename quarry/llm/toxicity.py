@@ -1,10 +1,11 @@
 """Toxicity by nearest labelled examples, under exact TF-IDF cosine.
 
-A bounded sample of labelled documents makes the examples.  Their words count as terms if
-the two labels use them at clearly different rates.  The examples lie in an inverted index
-cut into blocks, with the largest weight of every term in every block.  A search visits
-blocks by their best possible cosine and stops when no other can hold a nearer example.
-The neighbours vote by distance, and a logistic curve turns votes into probabilities.
+A bounded sample of labelled documents makes the examples, and all their words are terms.
+Terms that the two labels use differently weigh more.
+The examples lie in an inverted index cut into blocks, with the largest weight of each term
+in every block that has it.  A search visits blocks by their best possible cosine, a few at
+a time, and stops when no other can hold a nearer example.  The neighbours vote by distance,
+and a logistic curve turns votes into probabilities.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ from quarry.llm.words import SPACE, small_batches, split_words
 from quarry.operators.ranking import top_n_per_group
 
 BLOCK = 64
+FIRST_BLOCKS = 8  # blocks that a search visits at first; each further step takes four times as many
 NEIGHBOURS = 15
 EXAMPLES = 3000
-LEAST_EVIDENCE = 20.0
-LEAST_RATIO = 4
+EVEN_OUT = 5         # added to both rates of a term in a thousand examples, so that rare terms tell little
+LEAST_WEIGHT = 1e-3
 
 _BETWEEN = SPACE.copy()
 _BETWEEN[:128] = [not chr(i).isalnum() for i in range(128)]
@@ -35,35 +37,24 @@ def _terms(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     return [np.unique(words.hashes[a:b], return_counts=True) for a, b in zip(words.first, words.first[1:])]
 
 
-def _telling(terms: np.ndarray, toxic: np.ndarray, n_toxic: int, n: int) -> np.ndarray:
-    """Terms that one label uses at least ``LEAST_RATIO`` times as often as the other, with
-    a log-likelihood ratio of at least ``LEAST_EVIDENCE``."""
-    found, at = np.unique(terms, return_inverse=True)
-    sizes = np.array([[n - n_toxic], [n_toxic]])
-    has = np.stack([np.bincount(at, ~toxic), np.bincount(at, toxic)])
-    likely = sizes / n * has.sum(0)
-    table, expected = np.concatenate([has, sizes - has]), np.concatenate([likely, sizes - likely])
-    with np.errstate(divide="ignore", invalid="ignore"):
-        parts = np.where(table > 0, table * np.log(table / expected), 0)
-    rates = (has + 0.5) / (sizes + 1)
-    return found[(2 * parts.sum(0) >= LEAST_EVIDENCE) & (rates.max(0) >= LEAST_RATIO * rates.min(0))]
+def _spread(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions of several ranges, one range after the other, and the length of each."""
+    size = end - start
+    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum()), size
 
 
 class ExampleIndex:
-    """Labelled examples as a block-max inverted index, with the calibration of their votes."""
+    """Labelled examples as a block-max inverted index, with the calibration of their votes.
+
+    Examples are grouped into blocks, and a cell holds a term's weights in one block.
+    """
 
     def __init__(self, ids: list, toxic: np.ndarray, weight: np.ndarray,
                  documents: list[tuple[np.ndarray, np.ndarray]]) -> None:
         """``weight``: how many labelled documents each example stands for."""
         n = len(ids)
-        self.terms = np.empty(0, np.uint64)
-        if n and 0 < toxic.sum() < n:
-            self.terms = _telling(np.concatenate([t for t, _ in documents]),
-                                  np.repeat(toxic, [len(t) for t, _ in documents]), int(toxic.sum()), n)
-        self.idf = np.ones(len(self.terms))
-        vectors = [self.vector(*d) for d in documents]
-        used = np.bincount(np.concatenate([v[0] for v in vectors] or [[]]).astype(int), minlength=len(self.terms))
-        self.idf = np.log((n + 1) / (used + 1)) + 1
+        self.terms, used = np.unique(np.concatenate([t for t, _ in documents] or [np.empty(0, np.uint64)]), return_counts=True)
+        self.idf = (np.log((n + 1) / (used + 1)) + 1) * self._telling(toxic, documents)
         vectors = [self.vector(*d) for d in documents]
         told = [i for i in range(n) if len(vectors[i][0])]
         # examples with the same heaviest term lie together, so that few blocks can be near
@@ -74,17 +65,31 @@ class ExampleIndex:
         term = np.concatenate([vectors[i][0] for i in told] or [[]]).astype(int)
         value = np.concatenate([vectors[i][1] for i in told] or [[]])
         order = np.lexsort((owner, term))
-        self.owner, self.value = owner[order], value[order]
-        cell = term[order] * max(self.blocks, 1) + self.owner // BLOCK
-        self.first = np.searchsorted(cell, np.arange(len(self.terms) * max(self.blocks, 1) + 1))
-        self.most = np.zeros(len(self.terms) * max(self.blocks, 1))
-        np.maximum.at(self.most, cell, self.value)
-        self.most = self.most.reshape(len(self.terms), max(self.blocks, 1))
+        term, self.owner, self.value = term[order], owner[order].astype(np.int32), value[order]
+        block = self.owner // BLOCK
+        new = np.ones(len(term), bool)
+        new[1:] = (term[1:] != term[:-1]) | (block[1:] != block[:-1])
+        start = np.flatnonzero(new)
+        self.cell_block, self.cell_first = block[start], np.append(start, len(term))
+        self.cell_most = np.maximum.reduceat(self.value, start) if len(start) else self.value
+        self.first = np.searchsorted(term[start], np.arange(len(self.terms) + 1))
         silent = [i for i in range(n) if not len(vectors[i][0])]
         self.rest = float((weight[silent] @ toxic[silent] + 0.1) / (weight[silent].sum() + 1)) if n else 0.0
         votes = np.array([self.vote(*vectors[i], leave=k)[0] for k, i in enumerate(told)])
         self.slope, self.shift = _logistic(votes, self.toxic, self.weight)
 
+    def _telling(self, toxic: np.ndarray, documents: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """How differently the two labels use each term: the squared log ratio of its rates.
+
+        Without it, a few rude words would be lost among the hundreds that texts share by
+        chance.  The least weight keeps every word in the search.
+        """
+        label = np.repeat(toxic, [len(t) for t, _ in documents]) if documents else toxic
+        at = np.searchsorted(self.terms, np.concatenate([t for t, _ in documents] or [self.terms]))
+        rates = [1000 * np.bincount(at, own, len(self.terms)) / max(total, 1)
+                 for own, total in ((label, toxic.sum()), (~label, (~toxic).sum()))]
+        return np.log((rates[0] + EVEN_OUT) / (rates[1] + EVEN_OUT)) ** 2 + LEAST_WEIGHT
+
     def vector(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Known terms of a text and their TF-IDF weights, of length 1."""
         at = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
@@ -95,22 +100,29 @@ class ExampleIndex:
 
     def nearest(self, terms: np.ndarray, values: np.ndarray, leave: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The exactly nearest examples and their cosines; equal cosines go by place in the index."""
-        bounds = values @ self.most[terms]
-        examples, cosines = np.empty(0, int), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(cosines) == NEIGHBOURS and bounds[block] < cosines[-1] - 1e-12:
+        cells, size = _spread(self.first[terms], self.first[terms + 1])
+        values, block = np.repeat(values, size), self.cell_block[cells]
+        bounds = np.bincount(block, values * self.cell_most[cells], self.blocks)
+        order = np.argsort(-bounds, kind="stable")
+        examples, cosines, at, step = np.empty(0, int), np.empty(0), 0, FIRST_BLOCKS
+        while at < self.blocks:
+            least = cosines[-1] - 1e-12 if len(cosines) == NEIGHBOURS else 0
+            open_blocks = order[at:at + step]
+            open_blocks = open_blocks[(bounds[open_blocks] > 0) & (bounds[open_blocks] >= least)]
+            if not len(open_blocks):
                 break
-            sums = np.zeros(BLOCK)
-            for t, v in zip(terms, values):
-                cell = t * self.blocks + block
-                a, b = self.first[cell], self.first[cell + 1]
-                sums[self.owner[a:b] - block * BLOCK] += v * self.value[a:b]
-            if 0 <= leave - block * BLOCK < BLOCK:
-                sums[leave - block * BLOCK] = 0
-            own = np.flatnonzero(sums)
-            examples, cosines = np.append(examples, own + block * BLOCK), np.append(cosines, sums[own])
+            visited = np.zeros(self.blocks, bool)
+            visited[open_blocks] = True
+            own = visited[block]
+            found, size = _spread(self.cell_first[cells[own]], self.cell_first[cells[own] + 1])
+            sums = np.bincount(self.owner[found], np.repeat(values[own], size) * self.value[found], len(self.ids))
+            if leave >= 0:
+                sums[leave] = 0
+            near = np.flatnonzero(sums > max(least, 0))
+            examples, cosines = np.append(examples, near), np.append(cosines, sums[near])
             best = np.lexsort((examples, -cosines.round(12)))[:NEIGHBOURS]
             examples, cosines = examples[best], cosines[best]
+            at, step = at + step, 4 * step
         return examples, cosines
 
     def vote(self, terms: np.ndarray, values: np.ndarray, leave: int = -1) -> tuple[float, np.ndarray]:
@@ -152,7 +164,12 @@ def fit_examples(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id:
              .groupBy("doc_id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("other"))
              .filter("toxic = other").drop("other"))
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    chosen = top_n_per_group(known, ["toxic"], [F.xxhash64("doc_id"), F.col("doc_id")], most).drop("rank")
+    # hashes beyond these bounds can't be among the smallest, so few rows meet for each label
+    near = F.lit(False)
+    for value, size in sizes.items():
+        bound = min((2 * most + 100) / size, 1.0) * 2.0 ** 64 - 2.0 ** 63
+        near |= (F.col("toxic") == value) & (F.xxhash64("doc_id").cast("double") <= bound)
+    chosen = top_n_per_group(known.filter(near), ["toxic"], [F.xxhash64("doc_id"), F.col("doc_id")], most).drop("rank")
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(F.broadcast(chosen), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +192,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id:
 def score_toxicity(docs: DataFrame, index: ExampleIndex, text: str = "text") -> DataFrame:
     """Add ``score`` (probability of the toxic label) and ``evidence`` (ids of the nearest examples).
 
-    A text without any telling term, null and empty ones included, gets the toxic share of
+    A text without any word of the examples, null and empty ones included, gets the toxic share of
     such examples and no evidence.  Input columns with these names are replaced; all
     others, and repeated rows, are kept.
     """

@@ -1,16 +1,20 @@
 """Toxicity, URLs, vectors and web archive records. All rows here are made up for the tests."""
 
 import gzip
+import math
 import random
+import re
 import zlib
+from collections import Counter
 from urllib.parse import urlsplit
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm.neighbours import nearest_neighbours
-from quarry.llm.toxicity import fit_examples, score_toxicity
+from quarry.llm.toxicity import _terms, fit_examples, score_toxicity
 from quarry.llm.url_filter import judge_urls, log_probabilities, parse_rules
 from quarry.llm.web_archive import derive, derived_records, digest, write_records
 
@@ -43,21 +47,30 @@ def test_toxicity_of_texts_left_out(spark):
     assert all(r["score"] < 0.5 for r in found if r["doc_id"] >= 600)
 
 
-def test_search_by_blocks_is_exact(spark):
+def test_search_finds_the_largest_cosines_over_all_words(spark):
     docs, labels = labelled_texts(spark)
     index = fit_examples(docs, labels)
-    weights = np.zeros((len(index.ids), len(index.terms)))
-    for t in range(len(index.terms)):
-        a, b = index.first[t * index.blocks], index.first[(t + 1) * index.blocks]
-        weights[index.owner[a:b], t] = index.value[a:b]
-    rng = np.random.default_rng(3)
-    for _ in range(30):
-        terms = np.sort(rng.choice(len(index.terms), 2, replace=False))
-        values = rng.random(2)
-        values /= np.linalg.norm(values)
-        cosines = weights[:, terms] @ values
-        examples, found = index.nearest(terms, values)
-        assert np.allclose(found, np.sort(cosines)[::-1][:len(found)]) and np.allclose(cosines[examples], found)
+    counts = {r["doc_id"]: Counter(re.findall("[a-z0-9]+", (r["text"] or "").lower())) for r in docs.collect()}
+    used = Counter(w for i in index.ids for w in counts[i])
+    n, toxic = len(index.ids), [i for i, own in zip(index.ids, index.toxic) if own]
+    rude = Counter(w for i in toxic for w in counts[i])
+
+    def weight(word):
+        telling = math.log((1000 * rude[word] / len(toxic) + 5) / (1000 * (used[word] - rude[word]) / (n - len(toxic)) + 5))
+        return (math.log((n + 1) / (used[word] + 1)) + 1) * (telling ** 2 + 1e-3)
+
+    def vector(words):
+        weights = {w: (1 + math.log(k)) * weight(w) for w, k in words.items() if used[w]}
+        length = math.sqrt(sum(x * x for x in weights.values()))
+        return {w: x / length for w, x in weights.items()}
+
+    examples = [vector(counts[i]) for i in index.ids]
+    for text in ["w1", "W2 w3, w4! nitwit", "w5 unknown w5 w6", *(" ".join(f"w{i * k % 397}" for i in range(40)) for k in range(1, 40))]:
+        asked = vector(Counter(re.findall("[a-z0-9]+", text.lower())))
+        cosines = np.array([sum(x * e.get(w, 0) for w, x in asked.items()) for e in examples])
+        found, near = index.nearest(*index.vector(*_terms(pa.array([text]))[0]))
+        assert np.allclose(near, np.sort(cosines)[::-1][:len(near)]) and np.allclose(cosines[found], near)
+        assert len(near) == min(15, (cosines > 0).sum())
 
 
 def test_toxicity_without_labels_or_rows(spark):
