@@ -23,15 +23,26 @@ from quarry.sources.tables import read_table
 TOXIC_FROM = 0.7
 
 
+def _held(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that a stage needs, and all columns but the text as ``own``, so that none is
+    mistaken for one that the stage adds."""
+    return docs.select("text", *used, F.struct(*(c for c in docs.columns if c != "text")).alias("own"))
+
+
+def _own(held: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return held.select(*(F.col("text") if c == "text" else F.col("own")[c].alias(c) for c in docs.columns))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that score under the toxic threshold."""
     index = fit_examples(docs, read_table(spark, base_dir, "labels"))
-    return score_toxicity(docs, index).filter(F.col("score") < TOXIC_FROM).select(docs.columns)
+    return _own(score_toxicity(_held(docs), index).filter(F.col("score") < TOXIC_FROM), docs)
 
 
 def without_repetitive(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that pass the repetition rules."""
-    return judge_repetition(docs).filter("kept").select(docs.columns)
+    return _own(judge_repetition(_held(docs)).filter("kept"), docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -41,7 +52,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 def mixed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Every document at least once, small sources more often, in the order of the mixture."""
-    return in_mixture_order(mix_sources(docs)).select(docs.columns)
+    return _own(in_mixture_order(mix_sources(_held(docs, "doc_id", "source"))), docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
