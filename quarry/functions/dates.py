@@ -33,7 +33,9 @@ def seconds_of_day(c: Column) -> Column:
     """Seconds since midnight of the wall-clock time in the text (0 when the text
     has no time); null when the time is impossible or the date does not parse."""
     s = strip(c.cast("string"))
-    h, m, sec = (F.coalesce(F.regexp_extract(s, ISO_PATTERN, i).try_cast("int"), F.lit(0)) for i in (1, 2, 3))
+    # a text with a date has its time at fixed places, and seconds only after a second colon
+    h, m, sec = (F.coalesce(part.try_cast("int"), F.lit(0)) for part in (
+        F.substring(s, 12, 2), F.substring(s, 15, 2), F.when(F.substring(s, 17, 1) == ":", F.substring(s, 18, 2))))
     return F.when(lenient_date(c).isNotNull() & (h < 24) & (m < 60) & (sec < 60), h * 3600 + m * 60 + sec)
 
 

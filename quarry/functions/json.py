@@ -9,6 +9,8 @@ stay linear in the number of aliases.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -205,11 +207,18 @@ def with_text_layers(df, keys: list[str], prefix: str = "_j_"):
 
 
 def with_written_numbers(df, keys: list[str], payload_col: str = "payload", prefix: str = "_j_"):
-    """Give the staged texts of numbers their decimals back: a VARIANT reads ``51.0`` as ``51``."""
-    written = df.withColumn("_w", F.from_json(payload_col, ", ".join(f"{_ident(k)} string" for k in keys)))
-    return written.withColumns({
-        f"_t{prefix}{k}": F.when(F.col(prefix + k).rlike("^[-0-9]"), F.col("_w")[k]).otherwise(staged_text(k, prefix))
-        for k in keys}).drop("_w")
+    """Give the staged texts of numbers back as the payload writes them: ``12.50`` and ``1e2``,
+    which a VARIANT reads as ``12.5`` and ``100``.
+
+    The text is the first one after the key that has the value read; the same key in a
+    nested object may come earlier."""
+    def written(key: str):
+        found = F.regexp_extract_all(payload_col, F.lit(f'"{re.escape(key)}"\\s*:\\s*(-?[0-9][-+.0-9eE]*)'), F.lit(1))
+        value = F.col(prefix + key).try_cast("double")
+        return F.coalesce(F.get(F.filter(found, lambda t: t.try_cast("double") == value), F.lit(0)), staged_text(key, prefix))
+
+    return df.withColumns({f"_t{prefix}{k}": F.when(F.col(prefix + k).rlike("^[-0-9]"), written(k))
+                           .otherwise(staged_text(k, prefix)) for k in keys})
 
 
 def js_text(js: Column | str) -> Column:

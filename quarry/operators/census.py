@@ -9,7 +9,9 @@ no cross join is planned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import parse_integer, parse_number, zfill
@@ -159,3 +161,37 @@ def request_grid(raw: DataFrame, years: Column, states: list[str] | None = None)
         best = best.filter(F.col("state_abbr").isin(list(states)))
     return best.select(F.explode(years).alias("year"),
                        "state_abbr", F.col("code").alias("state_fips"))
+
+
+def filled_series(panel: DataFrame, metrics: tuple[str, ...] = ("MedianHouseholdIncome", "Population")) -> DataFrame:
+    """One row per ``CountyFIPS`` and year from the county's first to its last.
+
+    A metric's known value in a year is the mean of its distinct values; null, NaN and
+    negative ones mark missing values.  Missing years lie on the straight line between the
+    nearest known ones on both sides, which a column such as ``income_filled`` or
+    ``population_filled`` marks, and are null where a side is lacking.
+    """
+    rows = panel.filter(F.col("Year").between(1000, 9999))
+
+    def mean(metric: str) -> Column:
+        values = F.array_sort(F.collect_set(F.when((F.col(metric) >= 0) & ~F.isnan(metric), F.col(metric))))
+        return F.try_divide(F.aggregate(values, F.lit(0.0), lambda a, x: a + x), F.size(values))
+
+    known = rows.groupBy("CountyFIPS", "Year").agg(*(mean(m).alias(m) for m in metrics))
+    years = rows.groupBy("CountyFIPS").agg(F.explode(F.sequence(F.min("Year"), F.max("Year"))).alias("Year"))
+    series = years.withColumnRenamed("CountyFIPS", "_county").withColumnRenamed("Year", "_year").join(
+        known, F.col("_county").eqNullSafe(F.col("CountyFIPS")) & (F.col("_year") == F.col("Year")), "left")
+    series = series.select(F.col("_county").alias("CountyFIPS"), F.col("_year").alias("Year"), *metrics)
+    order = Window.partitionBy("CountyFIPS").orderBy("Year")
+    flags = []
+    for m in metrics:
+        point = F.when(F.col(m).isNotNull(), F.struct(F.col("Year").alias("year"), F.col(m).alias("value")))
+        before = F.last(point, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+        after = F.first(point, ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing))
+        series = series.withColumn("_before", before).withColumn("_after", after)
+        line = F.col("_before.value") + (F.col("_after.value") - F.col("_before.value")) \
+            * (F.col("Year") - F.col("_before.year")) / F.nullif(F.col("_after.year") - F.col("_before.year"), F.lit(0))
+        flag = re.findall("[A-Z][a-z]*", m)[-1].lower() + "_filled"
+        flags.append(flag)
+        series = series.withColumn(flag, F.col(m).isNull() & line.isNotNull()).withColumn(m, F.coalesce(m, line))
+    return series.select("CountyFIPS", "Year", *metrics, *flags)

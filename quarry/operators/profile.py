@@ -88,7 +88,7 @@ def profile_document(df: DataFrame, top_columns: list[str], numeric_columns: lis
              .agg(F.map_from_entries(F.collect_list(F.struct(
                  "column_name", F.struct("n", "mean", "stddev", "min", "max")))).alias("s")))
     # Each part is a one-row aggregate read as a scalar subquery: no join at all.
-    doc = F.struct(F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("generated_at"),
+    doc = F.struct(F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("generated_at"),
                    total.scalar().alias("total_rows"), null_map.scalar().alias("null_counts"),
                    tops.scalar().alias("top_values"), stats.scalar().alias("numeric_stats"))
     return df.sparkSession.range(1).select(F.to_json(doc, {"ignoreNullFields": "false"}).alias("value"))

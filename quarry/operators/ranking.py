@@ -40,7 +40,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
     before = Window.orderBy("_gr_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_gr_part", F.coalesce(F.sum("_gr_n").over(before), F.lit(0)).alias("_gr_off"))
     out = ranged.join(F.broadcast(offsets), "_gr_part")
-    out = out.withColumn(name, (F.col("_gr_off") + F.col("_gr_pos") + 1).cast("int"))
+    out = out.withColumn(name, F.col("_gr_off") + F.col("_gr_pos") + 1)
     return out.drop("_gr_mid", "_gr_part", "_gr_pos", "_gr_off")
 
 

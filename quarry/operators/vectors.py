@@ -96,4 +96,4 @@ def max_similarity(vectors: DataFrame, query_ids: list[int], id_col: str = "vec_
                                                        lambda acc, x: acc + x))
     scored = cands.select(id_col, F.when(e.isNotNull(), F.array_max(dots)).alias("score"))
     ranked = global_rank(scored, [F.desc_nulls_last("score"), F.asc(id_col)])
-    return ranked.select(id_col, "score", "rank")
+    return ranked.select(id_col, "score", F.col("rank").cast("int").alias("rank"))

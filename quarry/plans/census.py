@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import census as ops
+from quarry.session import work_path
 from quarry.sinks import files
 from quarry.sources.tables import read_table
 
@@ -21,16 +24,32 @@ def state_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_county_panel(spark: SparkSession, base_dir: str, out_dir: str) -> None:
-    """Write the panel and the state rollup once per state.
+    """Write the panel and the state rollup once per state, in county and year order.
 
-    Outputs are ``{out_dir}/county/state_abbr=XX/`` and
-    ``{out_dir}/state/state_abbr=XX/``; partitioning by state keeps each
-    state's rows together without a driver loop.
+    Outputs are ``{out_dir}/county/state_abbr=XX/`` and ``{out_dir}/state/state_abbr=XX/``.
+    Tasks take ranges of this order, so a large state spreads over several, and its files
+    in name order hold its rows in order.
     """
     panel = county_panel_export(spark, base_dir)
-    files.write_csv(panel.repartition("state_abbr"), f"{out_dir}/county", partition_by=["state_abbr"])
-    files.write_csv(ops.state_rollup(panel).repartition("state_abbr"), f"{out_dir}/state",
-                    partition_by=["state_abbr"])
+    for table, folder, order in ((panel, "county", ["state_abbr", "CountyFIPS", "Year"]),
+                                 (ops.state_rollup(panel), "state", ["state_abbr", "Year"])):
+        order = [F.asc_nulls_last(c) for c in order]
+        files.write_csv(table.repartitionByRange(*order).sortWithinPartitions(*order), f"{out_dir}/{folder}",
+                        partition_by=["state_abbr"])
+
+
+def write_filled_series(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write the unbroken county series as one file per state, each in county and year order;
+    returns what was written."""
+    series = ops.filled_series(county_panel_export(spark, base_dir)).withColumn("state", F.substring("CountyFIPS", 1, 2))
+    ordered = series.repartition("state").sortWithinPartitions("state", "CountyFIPS", "Year")
+    files.write_parquet(ordered, out_dir, partition_by=["state"])
+    return spark.read.parquet(out_dir).drop("state")
+
+
+def county_series_filled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every county's yearly series with missing values filled in."""
+    return write_filled_series(spark, base_dir, work_path(spark, f"county-series-{uuid.uuid4().hex}"))
 
 
 def read_named_files(spark: SparkSession, pattern: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import combine, vectors
+from quarry.operators import combine, search, vectors
 from quarry.operators import text as ops
 from quarry.session import work_path
 from quarry.sinks import files, tables
@@ -45,6 +47,14 @@ def embed_text(spark: SparkSession, base_dir: str, dims: int = 64) -> DataFrame:
     return vectors.trained_embeddings(read_table(spark, base_dir, "narratives"), "text", dims)
 
 
+def case_search(spark: SparkSession, base_dir: str, k: int = 20,
+                queries: tuple[str, ...] = ("harassed by my manager", "retaliated after the complaint")) -> DataFrame:
+    """The narratives that best match each described incident, from a word index stored for further searches."""
+    folder = work_path(spark, f"narrative-words-{uuid.uuid4().hex}")
+    search.write_word_index(narrative_text_clean(spark, base_dir), "clean_text", folder)
+    return search.search_word_index(spark, folder, list(queries), k)
+
+
 def max_similarity(spark: SparkSession, base_dir: str, query_ids: tuple[int, ...] = (0, 1, 2)) -> DataFrame:
     """Candidate vectors ranked by their best dot product with the query vectors."""
     return vectors.max_similarity(read_table(spark, base_dir, "embeddings"), list(query_ids))
