@@ -93,7 +93,9 @@ def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", key
               .select("_source", "_cell", "weight",
                       (F.col("_before") / F.col("size")).alias("_from"), (F.col("tokens") / F.col("size")).alias("_part"),
                       (F.col("weight") * budget / F.col("size")).alias("_passes")))
-    placed = (docs.select(F.struct("*").alias("_row"), name.alias("_source"), spot.alias("_spot"))
+    # own columns are numbered meanwhile, so that none clashes and unused ones aren't read
+    numbered = {f"own{i}": c for i, c in enumerate(docs.columns)}
+    placed = (docs.select(*(F.col(f"`{c}`").alias(n) for n, c in numbered.items()), name.alias("_source"), spot.alias("_spot"))
               .withColumn("_cell", F.floor(F.col("_spot") * CELLS))
               .join(layout, ["_source", "_cell"])
               .withColumn("_at", F.col("_from") + F.col("_part") * (F.col("_spot") * CELLS - F.col("_cell")))
@@ -103,7 +105,7 @@ def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", key
     reached = (F.col("pass") + turned - F.floor(turned)) / F.col("_passes")
     return (placed.withColumn("_reached", reached).filter("_reached < 1 - 1e-9 or pass = 0 and _passes >= 1 - 1e-9")
             .withColumn("block", F.least(F.floor(F.col("_reached") * blocks), F.lit(blocks - 1)))
-            .select("_row.*", "weight", "pass", "block"))
+            .select(*(F.col(n).alias(c) for n, c in numbered.items()), "weight", "pass", "block"))
 
 
 def in_mixture_order(mixture: DataFrame, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
