@@ -35,6 +35,7 @@ CROWD = 20_000
 REACH = 2
 SLOTS = 1 << 19      # counters for the frequencies of shingles
 PART = 2000          # holders of a shingle that one part of the join compares with all others
+BANDS = 16           # sizes of one band differ by 6% at most
 _BITS = [f"bits{k}" for k in range(8)]
 
 _rng = np.random.default_rng(5)
@@ -203,6 +204,36 @@ def rare_shingles(texts: DataFrame) -> DataFrame:
         run, ", ".join(["node binary, component binary, family bigint, shingle bigint, n bigint, rest bigint", *(f"{b} bigint" for b in _BITS)]))
 
 
+def rare_meetings(rare: DataFrame) -> DataFrame:
+    """Rows ``a`` and ``b`` of :func:`rare_shingles` with a common shingle, different groups and fitting sizes.
+
+    If the shingle is the first that two sets share, its place bounds what they share, and so
+    the size of a partner.  The smaller set of a pair must allow a partner of its own size at
+    least.  Where a template makes up most of many pages but too little to make them similar,
+    none of them does, and no two of them meet.
+    """
+    most = f"({100 + SIMILARITY_PERCENT} * rest - {SIMILARITY_PERCENT} * n) div {SIMILARITY_PERCENT}"
+    mixed = (rare.groupBy("shingle").agg(F.max(F.struct("family", "component")).alias("largest"), F.count(F.lit(1)).alias("holders"),
+                                         F.min("component").alias("least"), F.max("component").alias("last"))
+             .filter("least != last")
+             .select("shingle", F.col("largest.component").alias("largest"), F.ceil(F.col("holders") / PART).alias("parts")))
+    holders = computed_once(rare.join(mixed, "shingle").withColumn("most", F.expr(most)))
+    own = F.struct("node", "component", "n", "rest", "most", *_BITS)
+
+    def band(size: str) -> Column:
+        return F.floor(F.log(size) * BANDS)
+
+    # members of a shingle's largest group meet only the holders outside of it
+    smaller = (holders.filter("most >= n")
+               .select("shingle", "parts", own.alias("a"), F.expr("explode(if(component = largest, array(true), array(true, false)))").alias("outside"))
+               .select("shingle", "parts", "outside", "a", F.explode(F.sequence(band("a.n"), band("a.most"))).alias("band"))
+               .select("shingle", "outside", "band", "a", F.expr("explode(sequence(0L, parts - 1))").alias("part")))
+    larger = holders.select("shingle", F.expr("component != largest").alias("outside"), band("n").alias("band"),
+                            F.expr("pmod(xxhash64(node), parts)").alias("part"), own.alias("b"))
+    return (smaller.join(larger, ["shingle", "outside", "band", "part"])
+            .filter("a.component != b.component and b.n between a.n and a.most and a.n <= b.most").select("a", "b"))
+
+
 def pairs_between_groups(regions: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
     """All pairs of different groups in crowded regions that can reach the similarity.
 
@@ -213,21 +244,10 @@ def pairs_between_groups(regions: DataFrame, groups: DataFrame, texts: DataFrame
     named = computed_once(crowded.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component")))
     families = named.groupBy("component").agg(F.count(F.lit(1)).alias("family"))
     rare = computed_once(rare_shingles(computed_once(texts.join(named.join(families, "component"), "node"))))
-    mixed = (rare.groupBy("shingle").agg(F.max(F.struct("family", "component")).alias("largest"), F.count(F.lit(1)).alias("holders"),
-                                         F.min("component").alias("least"), F.max("component").alias("most"))
-             .filter("least != most")
-             .select("shingle", F.col("largest.component").alias("largest"), F.ceil(F.col("holders") / PART).alias("parts")))
-    holders = computed_once(rare.join(mixed, "shingle"))
-    holder = ["node", "component", "n", "rest", *_BITS]
-    a = (holders.filter("component != largest")
-         .select("shingle", F.expr("pmod(xxhash64(node), parts)").alias("part"), F.struct(*holder).alias("a")))
-    b = holders.select("shingle", F.expr("explode(sequence(0L, parts - 1))").alias("part"),
-                       F.struct(*holder).alias("b"))
-    # the sets share at most what lies from their first common shingle on, and differ in as many as their bits do
+    # two sets differ in at least as many shingles as their bits do
     differing = " + ".join(f"bit_count(a.{k} ^ b.{k})" for k in _BITS)
-    possible = (f"{100 + SIMILARITY_PERCENT} * least(a.rest, b.rest) >= {SIMILARITY_PERCENT} * (a.n + b.n) and "
-                f"{100 + SIMILARITY_PERCENT} * ({differing}) <= {100 - SIMILARITY_PERCENT} * (a.n + b.n)")
-    return (a.join(b, ["shingle", "part"]).filter("a.component != b.component").filter(possible)
+    possible = f"{100 + SIMILARITY_PERCENT} * ({differing}) <= {100 - SIMILARITY_PERCENT} * (a.n + b.n)"
+    return (rare_meetings(rare).filter(possible)
             .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct())
 
 
