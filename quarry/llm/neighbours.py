@@ -29,6 +29,7 @@ COVERED = 0.97       # chance to visit a near vector's bucket in some table
 SAMPLE = 64
 BLOCK = 1024
 MOST_BUCKETS = 4096
+_NEEDED = 1 - (1 - COVERED) ** (1 / TABLES)  # the same chance for one table
 _REACH = 3
 
 _GRID = np.linspace(-8, 8, 4001)
@@ -56,22 +57,39 @@ def _names(slots: np.ndarray) -> np.ndarray:
     return name.astype(np.int64)
 
 
-def buckets_to_visit(hashing: Hashing, query: np.ndarray, table: int) -> np.ndarray:
-    """Names of the likeliest buckets for a neighbour of one query, best first."""
-    at = hashing.slots(query[None], table)[0]
+def _likeliest(at: np.ndarray, distance: float) -> tuple[np.ndarray, np.ndarray]:
+    """Chance to hold a neighbour, and slots, of the ``MOST_BUCKETS`` likeliest buckets around a place."""
     home = np.floor(at)
     offsets = np.arange(-_REACH, _REACH + 1)
     chance, slots = np.ones(1), np.zeros((1, 0))
     for place, slot in zip(at - home, home):
-        edges = (np.append(offsets, _REACH + 1) - place) * WIDTH / hashing.distance
+        edges = (np.append(offsets, _REACH + 1) - place) * WIDTH / distance
         step = np.diff(np.interp(edges, _GRID, _NORMAL))
         chance = (chance[:, None] * step).ravel()
         slots = np.column_stack([np.repeat(slots, len(offsets), 0), np.tile(slot + offsets, len(slots))])
         # the best buckets have the best beginnings
         best = np.argsort(-chance, kind="stable")[:MOST_BUCKETS]
         chance, slots = chance[best], slots[best]
-    needed = 1 - (1 - COVERED) ** (1 / TABLES)
-    return _names(slots[:int(np.searchsorted(np.cumsum(chance), needed)) + 1])
+    return chance, slots
+
+
+def buckets_to_visit(hashing: Hashing, query: np.ndarray, table: int) -> np.ndarray:
+    """Names of the likeliest buckets for a neighbour of one query, best first."""
+    chance, slots = _likeliest(hashing.slots(query[None], table)[0], hashing.distance)
+    return _names(slots[:int(np.searchsorted(np.cumsum(chance), _NEEDED)) + 1])
+
+
+def hashes_for(size: int, distance: float) -> int:
+    """Hashes that leave about ``BUCKET`` of ``size`` vectors in a bucket, or as many as the visits allow.
+
+    With more hashes, the list of buckets to visit would end before the chance ``COVERED`` is
+    reached.  With fewer, buckets are larger and are dealt into parts.
+    """
+    hashes = max(0, round(math.log(max(size / BUCKET, 1)) / math.log(math.sqrt(2 * math.pi * math.e) / WIDTH)))
+    places = np.random.default_rng(2).uniform(size=(24, hashes))
+    while hashes and min(_likeliest(place[:hashes], distance)[0].sum() for place in places) < _NEEDED:
+        hashes -= 1
+    return hashes
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -111,12 +129,11 @@ def _fit(classes: DataFrame, queries: DataFrame, n: int) -> Hashing:
     sample = queries.orderBy(F.xxhash64("query_id")).limit(SAMPLE).collect()
     last = _exhaustive(sample, classes, n).groupBy("query_id").agg(F.min("score").alias("score")).collect()
     distances = [math.sqrt(max(2 - 2 * r["score"], 0)) for r in last]
-    size = classes.count()
-    hashes = max(0, round(math.log(max(size / BUCKET, 1)) / math.log(math.sqrt(2 * math.pi * math.e) / WIDTH)))
+    distance = max(float(np.quantile(distances, 0.8)), 1e-3)
+    hashes = hashes_for(classes.count(), distance)
     rng = np.random.default_rng(1)
     dimensions = len(sample[0]["vector"])
-    return Hashing(rng.normal(size=(TABLES, dimensions, hashes)), rng.uniform(0, WIDTH, (TABLES, hashes)),
-                   max(float(np.quantile(distances, 0.8)), 1e-3))
+    return Hashing(rng.normal(size=(TABLES, dimensions, hashes)), rng.uniform(0, WIDTH, (TABLES, hashes)), distance)
 
 
 def _candidates(classes: DataFrame, queries: DataFrame, hashing: Hashing, n: int) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.neighbours import nearest_neighbours
+from quarry.llm.neighbours import TABLES, WIDTH, Hashing, _names, buckets_to_visit, hashes_for, nearest_neighbours
 from quarry.llm.toxicity import _terms, fit_examples, score_toxicity
 from quarry.llm.url_filter import judge_urls, log_probabilities, parse_rules
 from quarry.llm.web_archive import derive, derived_records, digest, write_records
@@ -113,6 +113,22 @@ def test_probabilities_of_characters_sum_to_one():
     assert np.allclose(np.exp(log_probabilities(counts)).reshape(-1, 32).sum(1), 1)
 
 
+@pytest.mark.parametrize("size", [10 ** 5, 10 ** 7, 10 ** 9])
+@pytest.mark.parametrize("distance", [0.3, 0.81, 1.15])
+def test_visited_buckets_hold_a_neighbour_with_the_promised_chance(size, distance):
+    rng = np.random.default_rng(7)
+    hashes = hashes_for(size, distance)
+    hashing = Hashing(rng.normal(size=(TABLES, 64, hashes)), rng.uniform(0, WIDTH, (TABLES, hashes)), distance)
+    found = 0
+    for _ in range(300):
+        query, other = (x / np.linalg.norm(x) for x in rng.normal(size=(2, 64)))
+        aside = other - (other @ query) * query
+        cosine = 1 - distance ** 2 / 2
+        near = cosine * query + math.sqrt(1 - cosine ** 2) * aside / np.linalg.norm(aside)
+        found += any(_names(np.floor(hashing.slots(near[None], t)))[0] in buckets_to_visit(hashing, query, t) for t in range(TABLES))
+    assert hashes > 0 and found >= 0.94 * 300
+
+
 def test_neighbours_match_full_search(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(3000, 16)).astype(np.float32)
