@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import combine, search, vectors
+from quarry.operators import combine, search, similar, vectors
 from quarry.operators import text as ops
 from quarry.session import work_path
 from quarry.sinks import files, tables
@@ -60,6 +60,11 @@ def max_similarity(spark: SparkSession, base_dir: str, query_ids: tuple[int, ...
     return vectors.max_similarity(read_table(spark, base_dir, "embeddings"), list(query_ids))
 
 
+def similar_cases(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For every stored vector, the ``k`` most similar other ones."""
+    return similar.most_similar(read_table(spark, base_dir, "embeddings"), k)
+
+
 def keyword_lines(spark: SparkSession, base_dir: str, keywords: tuple[str, ...] = ("license",)) -> DataFrame:
     """Document lines that mention a keyword."""
     return ops.keyword_lines(read_table(spark, base_dir, "documents"), list(keywords))

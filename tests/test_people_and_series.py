@@ -162,3 +162,39 @@ def test_county_panel_files_are_in_order(spark, odd_dir, scratch):
                 rows += [(r["CountyFIPS"], r["Year"] or "9999") for r in csv.DictReader(file)]
         assert rows == sorted(rows)
     assert os.path.isdir(f"{scratch}/panel/state")
+
+
+def test_detained_population(spark, odd_dir):
+    records = read_table(spark, odd_dir, "stage_records")
+    last = records.agg(F.max("landed_at")).first()[0].date()
+    rows = (records.filter("source_file like 'Detentions%'").dropDuplicates(["source_file", "row_no"])
+            .select("*", enforcement.lenient_date(F.col("book_in_date")).alias("start"), enforcement.lenient_date(F.col("book_out_date")).alias("out")).collect())
+    people, aside = defaultdict(set), 0
+    for i, r in enumerate(rows):
+        still = not (r.book_out_date or "").strip()
+        if r.start is None or (not still and (r.out is None or r.out < r.start)):
+            aside += 1
+            continue
+        end = last + dt.timedelta(1) if still else min(r.out, last + dt.timedelta(1))
+        days = range(r.start.toordinal(), end.toordinal())
+        people[(r.individual_id or "").strip().upper() or i].update(days)
+    daily = Counter(day for days in people.values() for day in days)
+    months = defaultdict(list)
+    for day in range(min(daily), max(daily) + 1):
+        months[dt.date.fromordinal(day).replace(day=1)].append(daily[day])
+    want = {}
+    for month, counts in months.items():
+        following = (month + dt.timedelta(32)).replace(day=1)
+        want[month] = (sum(counts), sum(counts) / (min(following, last + dt.timedelta(1)) - month).days, max(counts))
+    found, unusable = jobs.detained_population_parts(records)
+    assert {r.month: (r.person_days, pytest.approx(r.average), r.peak) for r in found.collect()} == want
+    assert unusable.count() == aside > 0 and unusable.filter("reason is null").count() == 0
+
+
+def test_shared_days_of_a_person_count_once(spark):
+    stays = [("a", "2020-01-30", "2020-02-03"), ("a", "2020-01-31", "2020-02-01"), ("a", "2020-02-02", "2020-02-05"), (None, "2020-02-01", "2020-02-02"),
+             (None, "2020-02-01", "2020-02-02"), ("b", "2020-04-01", "2020-04-02"), ("b", "2020-05-01", "2020-05-01")]
+    rows = spark.createDataFrame(stays, "person string, start string, end string").selectExpr("person", "date(start) as start", "date(end) as end")
+    found = enforcement.detained_population(rows, F.lit("2020-04-10").cast("date")).orderBy("month").collect()
+    assert [(r.month.month, r.person_days, round(r.average, 4), r.peak) for r in found] == [
+        (1, 2, 0.0645, 1), (2, 6, 0.2069, 3), (3, 0, 0.0, 0), (4, 1, 0.1, 1)]
