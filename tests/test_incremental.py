@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from helpers import rows_of
 from quarry.operators import assets
 from quarry.plans import assets as asset_plans
-from quarry.plans import books
+from quarry.plans import books, streams
 from quarry.streaming import incremental
 
 
@@ -93,6 +93,30 @@ def test_stream_dedupe_reads_only_the_parts_with_ids_of_the_batch(spark, scratch
     assert spark.read.parquet(f"{target}/id_part={part}").filter("product_id = '7'").count() == 2
 
 
+@pytest.mark.parametrize("files", [None, 3])
+def test_streams_read_tables_of_one_file_and_of_several(spark, scratch, files):
+    import datetime as dt
+    import glob
+    at = dt.datetime(2024, 1, 1)
+    # made-up rows: every second one is repeated, products and alerts have five ids
+    tables = {
+        "stage_records": spark.createDataFrame([(i // 2, at) for i in range(20)], "row_no bigint, landed_at timestamp"),
+        "catalog_pages": spark.createDataFrame([(f'{{"sku": "{i % 5}"}}', "k", 1, 1, i, at) for i in range(20)],
+                                               "payload string, keyword string, keyword_no int, page int, pos int, retrieved_at timestamp"),
+        "alert_pages": spark.createDataFrame([("PA", at, i, f'{{"type": "Feature", "properties": {{"id": "{i % 5}"}}}}') for i in range(20)],
+                                             "location string, slice_start timestamp, page_no int, payload string")}
+    landed = os.path.join(scratch, "landed")
+    for name, rows in tables.items():
+        rows.repartition(files or 1).write.parquet(os.path.join(landed if files else scratch, f"{name}.parquet"))
+        if not files:
+            os.makedirs(landed, exist_ok=True)
+            os.rename(glob.glob(os.path.join(scratch, f"{name}.parquet", "part-*"))[0], os.path.join(landed, f"{name}.parquet"))
+    for _ in range(2):
+        assert rows_of(streams.stage_incremental_ingest(spark, landed)) == rows_of(tables["stage_records"])
+        assert sorted(r.product_id for r in streams.catalog_stream_dedupe(spark, landed).collect()) == list("01234")
+        assert sorted(r.id for r in streams.alert_current_table(spark, landed).collect()) == list("01234")
+
+
 def test_book_index_only_gains_ids(spark, sf001, scratch):
     target = os.path.join(scratch, "books")
     first = books.update_book_index(spark, sf001, target)
