@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from quarry.operators.ranking import top_n_per_group
+
 
 def _saved(frame: DataFrame, folder: str) -> DataFrame | None:
     try:
@@ -18,8 +20,8 @@ def _saved(frame: DataFrame, folder: str) -> DataFrame | None:
         return None
 
 
-def crawl_feed(first: DataFrame, fetch: Callable[[DataFrame], DataFrame], next_link: Column, folder: str,
-               attempts: int = 5) -> DataFrame:
+def crawl_feed(first: DataFrame, fetch: Callable[..., DataFrame], next_link: Column, folder: str,
+               attempts: int = 5, follows: bool = False) -> DataFrame:
     """All pages that links lead to from the ``url`` column of ``first``, saved below ``folder``.
 
     ``fetch`` takes a table of URLs and returns a row for each with ``url``, ``status`` (``ok``
@@ -29,6 +31,11 @@ def crawl_feed(first: DataFrame, fetch: Callable[[DataFrame], DataFrame], next_l
     stays open and is tried again in the next round.  When ``attempts`` rounds in a row bring
     nothing new, the crawl stops with an error.  Links may lead in circles.
 
+    A round has a fixed cost, and long feeds need many.  With ``follows``, ``fetch`` may go on
+    from page to page by itself.  It then gets the URLs of all saved pages as a second table, so
+    that it asks for none of them, and names for each page the URL it set out from (``origin``)
+    and the number of links it followed from there (``ahead``).
+
     A crawl that was stopped goes on from the pages in ``folder`` and fetches none of them
     again.  Returns one row per page: what ``fetch`` gave, ``next_url``, ``round``, and ``step``,
     one more than that of the page that linked to it.
@@ -37,6 +44,13 @@ def crawl_feed(first: DataFrame, fetch: Callable[[DataFrame], DataFrame], next_l
     pages = _saved(first, folder)
     done = 0 if pages is None else pages.agg(F.max("round")).first()[0] or 0
     failed = 0
+
+    def fetched(links: DataFrame) -> DataFrame:
+        asked = links.select("url")
+        if not follows:
+            return _page_rows(fetch(asked).withColumns({"origin": F.col("url"), "ahead": F.lit(0)}), links, next_link, done)
+        return _page_rows(fetch(asked, asked.limit(0) if pages is None else pages.select("url")), links, next_link, done)
+
     while True:
         links = first
         if pages is not None:
@@ -45,11 +59,11 @@ def crawl_feed(first: DataFrame, fetch: Callable[[DataFrame], DataFrame], next_l
         links = links.groupBy("url").agg(F.min("step").alias("step")).persist()
         try:
             if links.isEmpty():
-                return pages if pages is not None else _page_rows(fetch(links.select("url")), links, next_link, done)
+                return pages if pages is not None else fetched(links)
             if failed == attempts:
                 raise RuntimeError(f"{links.count()} links failed {attempts} times, such as {links.first()['url']}")
             done += 1
-            _page_rows(fetch(links.select("url")), links, next_link, done).write.mode("append").parquet(folder)
+            fetched(links).write.mode("append").parquet(folder)
         finally:
             links.unpersist()
         pages = _saved(first, folder)
@@ -58,5 +72,7 @@ def crawl_feed(first: DataFrame, fetch: Callable[[DataFrame], DataFrame], next_l
 
 
 def _page_rows(fetched: DataFrame, links: DataFrame, next_link: Column, number: int) -> DataFrame:
-    found = fetched.filter("status = 'ok'").withColumn("next_url", next_link).dropDuplicates(["url"])
-    return found.join(links, "url").withColumn("round", F.lit(number))
+    found = fetched.filter("status = 'ok'").withColumn("next_url", next_link)
+    found = found.join(links.withColumnRenamed("url", "origin"), "origin").withColumn("step", F.col("step") + F.col("ahead"))
+    # two ways may lead to a page: the shorter one counts
+    return top_n_per_group(found, ["url"], [F.col("step")], 1, "_way").drop("_way", "origin", "ahead").withColumn("round", F.lit(number))

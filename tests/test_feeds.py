@@ -68,3 +68,28 @@ def test_links_that_always_fail_end_the_crawl(spark, scratch):
 def test_no_first_page(spark, scratch):
     nothing = first_pages(spark).filter("url = 'x'")
     assert crawl_feed(nothing, Server().fetch, F.col("link"), os.path.join(scratch, "pages")).collect() == []
+
+
+def test_a_fetch_that_follows_links_needs_few_rounds(spark, scratch):
+    folder, asked = os.path.join(scratch, "pages"), []
+    # made-up feed: 40 pages in a circle, entered at two places, with at most 15 followed from each
+    links = {f"p{i}": f"p{(i + 1) % 40}" for i in range(40)}
+
+    def fetch(urls, saved):
+        known, rows = {r.url for r in saved.collect()}, []
+        for (origin,) in urls.collect():
+            url = origin
+            for ahead in range(15):
+                if url in known:
+                    break
+                asked.append(url)
+                rows.append((url, "ok", links[url], origin, ahead))
+                url = links[url]
+        return spark.createDataFrame(rows, "url string, status string, link string, origin string, ahead int").cache()
+
+    first = spark.createDataFrame([("p0",), ("p10",)], "url string")
+    found = crawl_feed(first, fetch, F.col("link"), folder, follows=True)
+    assert found.agg(F.max("round")).first()[0] == 2
+    assert steps(found) == {f"p{i}": i + 1 if i < 10 else i - 9 for i in range(40)}
+    before = len(asked)
+    assert steps(crawl_feed(first, fetch, F.col("link"), folder, follows=True)) == steps(found) and len(asked) == before
