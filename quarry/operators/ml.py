@@ -11,6 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+ROWS_PER_TASK = 100_000  # training holds every category of a row as a number
+
+
+def spread(rows: DataFrame, count: int) -> DataFrame:
+    """``rows`` in so many partitions that each has about ``ROWS_PER_TASK`` of the ``count`` at most."""
+    return rows if count <= ROWS_PER_TASK else rows.repartition(-(-count // ROWS_PER_TASK))
+
+
 def feature_importance(rows: DataFrame, columns: list[str], label_col: str = "label", seed: int = 42,
                        train_fraction: float = 0.75, max_iter: int = 3, max_depth: int = 2,
                        top: int = 20) -> DataFrame:
@@ -33,8 +41,10 @@ def feature_importance(rows: DataFrame, columns: list[str], label_col: str = "la
                         outputCols=[f"_o{i}" for i in range(len(columns))], dropLast=False)
     asm = VectorAssembler(inputCols=[f"_o{i}" for i in range(len(columns))], outputCol="features")
     gbt = GBTClassifier(labelCol=label_col, featuresCol="features", maxIter=max_iter, maxDepth=max_depth, seed=seed)
-    train = staged.filter(F.col("_b") < train_fraction).persist()
-    valid = staged.filter(F.col("_b") >= train_fraction)
+    staged = staged.select("_b", label_col, *columns)
+    train, valid = staged.filter(F.col("_b") < train_fraction), staged.filter(F.col("_b") >= train_fraction)
+    n_train, n_valid = train.count(), valid.count()
+    train = spread(train, n_train).persist()
     try:
         model = Pipeline(stages=[*idx, enc, asm, gbt]).fit(train)
         auc = BinaryClassificationEvaluator(labelCol=label_col, metricName="areaUnderROC").evaluate(
@@ -44,7 +54,6 @@ def feature_importance(rows: DataFrame, columns: list[str], label_col: str = "la
             names += [f"{c}_{lab[2:]}" for lab in si.labels] + [f"{c}__unseen"]
         imp = model.stages[-1].featureImportances.toArray().tolist()
         ranked = sorted(zip(names, imp), key=lambda t: (-t[1], t[0]))[:top]
-        n_train, n_valid = train.count(), valid.count()
     finally:
         train.unpersist()
     spark = rows.sparkSession

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import assets, catalog, census, vectors
@@ -114,3 +115,18 @@ def test_region_frames_grid(spark):
     got = sorted(tuple(r) for r in census.region_frames(panel, regions).collect())
     assert got == [(2020, "01001", 2.0), (2020, "01002", None), (2020, "01003", None),
                    (2021, "01001", None), (2021, "01002", 5.0), (2021, "01003", None)]
+
+
+def test_importances_do_not_depend_on_how_training_rows_are_spread(spark, monkeypatch):
+    from quarry.operators import ml
+    # made-up stays: the label follows the colour
+    rows = spark.createDataFrame([(i, "red" if i % 3 else "blue", str(i % 5), float(i % 3 > 0)) for i in range(400)],
+                                 "row_no bigint, colour string, size string, label double").coalesce(1)
+    whole = ml.feature_importance(rows, ["colour", "size"]).collect()
+    monkeypatch.setattr(ml, "ROWS_PER_TASK", 100)
+    assert ml.spread(rows, 400).rdd.getNumPartitions() == 4 and ml.spread(rows, 100).rdd.getNumPartitions() == 1
+    parts = ml.feature_importance(rows, ["colour", "size"]).collect()
+    # sums of fractions depend on their order in the last digits, and so does the rank of features without weight
+    assert {r.feature: r.importance for r in parts} == pytest.approx({r.feature: r.importance for r in whole}, abs=1e-12)
+    assert (parts[0].feature, parts[0].auc, parts[0].n_train) == (whole[0].feature, whole[0].auc, whole[0].n_train)
+    assert whole[0].auc == 1.0 and whole[0].n_train + whole[0].n_valid == 400
