@@ -108,8 +108,10 @@ def _fit(classes: DataFrame, cell: int, n: int) -> tuple[Cells, DataFrame]:
     return cells._replace(visits=int(needed[int(np.ceil(FOUND * len(needed))) - 1]) + 1), placed
 
 
-def _compared(cells: Cells, placed: DataFrame, n: int) -> DataFrame:
-    """``asker``, ``node`` and ``score``: the ``n`` largest products of every class in the cells it visits."""
+def _compared(cells: Cells, placed: DataFrame, n: int, kind: str = "double") -> DataFrame:
+    """``asker``, ``node`` and ``score``: the ``n`` largest products of every class in the cells it visits.
+
+    Every vector travels to many cells, as numbers of the type ``kind`` that it was given in."""
     sc = placed.sparkSession.sparkContext
     shared = sc.broadcast(cells)
 
@@ -147,8 +149,8 @@ def _compared(cells: Cells, placed: DataFrame, n: int) -> DataFrame:
                              batch.column("node").take(take), batch.column("vector").take(take)],
                             names=["cell", "visitors", "members", "node", "vector"])
 
-        dealt = placed.withColumn("deal", F.expr("xxhash64(node) & 9223372036854775807"))
-        return dealt.mapInArrow(run, "cell int, visitors bigint, members bigint, node bigint, vector array<double>")
+        dealt = placed.select("node", F.col("vector").cast(f"array<{kind}>"), "cell", F.expr("xxhash64(node) & 9223372036854775807").alias("deal"))
+        return dealt.mapInArrow(run, f"cell int, visitors bigint, members bigint, node bigint, vector array<{kind}>")
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         row, node, score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
@@ -175,6 +177,7 @@ def most_similar(vectors: DataFrame, k: int = 10, id_col: str = "vec_id", vec_co
     fine = f"size(`{vec_col}`) > 0 and forall(`{vec_col}`, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     rows = computed_once(vectors.filter(F.col(id_col).isNotNull() & F.expr(fine)).groupBy(F.col(id_col).cast("bigint").alias("id"))
                          .agg(F.min(F.col(vec_col).cast("array<double>")).alias("vector")))
+    kind = "float" if dict(vectors.dtypes)[vec_col] == "array<float>" else "double"
     result = vectors.sparkSession.createDataFrame([], f"`{id_col}` bigint, neighbor_id bigint, score double, rank int")
     for length in sorted(r[0] for r in rows.select(F.size("vector")).distinct().collect()):
         own = rows.filter(F.size("vector") == length)
@@ -182,7 +185,7 @@ def most_similar(vectors: DataFrame, k: int = 10, id_col: str = "vec_id", vec_co
         firsts = top_n_per_group(own, ["vector"], [F.col("id")], k + 1)
         members = computed_once(firsts.withColumn("node", F.expr("min(id) over (partition by vector)")).select("node", "id", "vector"))
         cells, placed = _fit(members.filter("id = node").select("node", "vector"), cell, k + 1)
-        near = _compared(cells, placed, k + 1).join(members.select("node", F.col("id").alias("neighbor_id")), "node")
+        near = _compared(cells, placed, k + 1, kind).join(members.select("node", F.col("id").alias("neighbor_id")), "node")
         near = top_n_per_group(near, ["asker"], [F.desc("score"), F.col("neighbor_id")], k + 1).select("asker", "neighbor_id", "score")
         named = own.join(members.filter("id = node").select("vector", F.col("node").alias("asker")), "vector").select("id", "asker")
         pairs = named.join(near, "asker").filter("id != neighbor_id")

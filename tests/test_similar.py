@@ -40,3 +40,13 @@ def test_most_similar_matches_full_search(spark, cell):
 
 def test_no_vectors(spark):
     assert most_similar(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).collect() == []
+
+
+def test_single_precision_vectors_travel_as_such(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, [float(x) for x in rng.normal(size=6).astype(np.float32)]) for i in range(90)]
+    single, double = (most_similar(spark.createDataFrame(rows, f"vec_id bigint, embedding array<{kind}>"), 3, cell=30)
+                      for kind in ("float", "double"))
+    plan = single._jdf.queryExecution().analyzed().toJSON()
+    assert '"elementType":"float"' in plan
+    assert sorted(single.collect()) == sorted(double.collect())
