@@ -56,6 +56,14 @@ def test_points_in_polygons_with_holes(spark):
     assert {tuple(r) for r in found.collect()} == want
 
 
+def test_few_points_in_many_areas_are_spread_over_tasks(spark):
+    points = spark.range(200).coalesce(1).selectExpr("id", "id / 100 lon", "id % 7 / 7D lat").distinct()
+    square = json.dumps({"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 1]]]})
+    found = points_in_areas(points, spark.range(50).select(F.col("id").alias("area"), F.lit(square).alias("geometry")))
+    per_task = [r[1] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) > 4 and max(per_task) < sum(per_task) / 2
+
+
 def test_gauges_under_alerts_match_every_pair(spark, odd_dir):
     alerts = hazard_plans.alert_geojson_export(spark, odd_dir).collect()
     want = defaultdict(set)
